@@ -111,3 +111,16 @@ def run_success_notices(
         run_dir = write_success_outbox(success_messages(notices, routes, as_of, settings), outbox_dir)
         append_success_ledger(notices, ledger_path)
     return SuccessRun(notices, statuses, run_dir)
+
+
+def send_failure_messages(messages: DataFrame, outbox_dir: str) -> tuple[int, str]:
+    """Publish caller-supplied failure fields, one uncompressed JSON file each; returns (0, run folder).
+
+    Fields are written as given: a NULL stays a JSON null.
+    """
+    return 0, write_failure_outbox(messages, outbox_dir)
+
+
+def send_success_messages(messages: DataFrame, outbox_dir: str) -> tuple[int, str]:
+    """Publish caller-supplied completion fields, one gzip JSON file each; returns (0, run folder)."""
+    return 0, write_success_outbox(messages, outbox_dir)
