@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runalerts.functions.time import local_date
 from runalerts.operators.selection import completed, filter_state, with_local_date
+from runalerts.session import frozen_broadcast
 from runalerts.settings import FAILURE_STATES, SUCCEEDED
 
 
@@ -61,3 +62,46 @@ def graph_daily_success_counts(runs: DataFrame, tz: str) -> DataFrame:
         F.count_distinct(F.when(ok, F.col("name"))).alias("distinct_succeeded_tasks"),
         F.max(F.when(ok, F.col("completed_time"))).alias("last_success"),
     )
+
+
+def run_duration_stats(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per task: finished runs with both times, and minutes from schedule to completion.
+
+    The median and 95th percentile come from mergeable quantile sketches
+    (``percentile_approx``), so a hot task is summarised map-side like any other.
+    """
+    minutes = (F.unix_micros("completed_time") - F.unix_micros("scheduled_time")) / F.lit(60_000_000.0)
+    finished = filter_state(completed(runs), (SUCCEEDED, *FAILURE_STATES)).where(F.col("scheduled_time").isNotNull())
+    return finished.groupBy("name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg(minutes).alias("avg_minutes"),
+        F.percentile_approx(minutes, 0.5, accuracy).alias("median_minutes"),
+        F.percentile_approx(minutes, 0.95, accuracy).alias("p95_minutes"),
+        F.max(minutes).alias("max_minutes"),
+    )
+
+
+def failure_streaks(runs: DataFrame, row_limit: int) -> DataFrame:
+    """Per task with failures: failures since its last success (the current streak).
+
+    Computed from two aggregates instead of ordering each task's runs, so a task with a
+    large share of all runs never has to sit in one window partition: the latest
+    success per task (one row per task, materialised once and broadcast when its
+    checked size allows) is joined back to the failures, which are then counted after it.
+    """
+    finished = completed(runs)
+    last_ok = finished.where(F.col("state") == F.lit(SUCCEEDED)).groupBy("name").agg(
+        F.max("completed_time").alias("last_success")
+    )
+    failed = filter_state(finished, FAILURE_STATES).join(frozen_broadcast(last_ok, row_limit), "name", "left")
+    after = F.col("last_success").isNull() | (F.col("completed_time") > F.col("last_success"))
+    return (
+        failed.groupBy("name")
+        .agg(
+            F.count_if(after).alias("current_streak"),
+            F.min(F.when(after, F.col("completed_time"))).alias("streak_started"),
+            F.max("completed_time").alias("last_failure"),
+            F.max("last_success").alias("last_success"),
+        )
+        .where(F.col("current_streak") > 0)
+    )

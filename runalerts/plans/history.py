@@ -86,3 +86,19 @@ def graph_daily_success_counts(spark: SparkSession, tables_dir: str, settings: S
     """Per graph and local day: successes, failures, distinct successful tasks, last success."""
     return reports.graph_daily_success_counts(Tables(spark, tables_dir).task_runs(), settings.tz)
 
+
+
+def run_duration_stats(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per task: minutes from schedule to completion (mean, median, 95th percentile, max)."""
+    return reports.run_duration_stats(Tables(spark, tables_dir).task_runs())
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per task: failures since its last success, for escalation beyond a single alert."""
+    return reports.failure_streaks(Tables(spark, tables_dir).task_runs(), settings.broadcast_row_limit)
+
+
+def stale_open_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Runs still open six hours after their schedule at the failure job's run instant."""
+    as_of = resolve_as_of(None, settings.failure_as_of)
+    return quality.stale_open_runs(Tables(spark, tables_dir).task_runs(), as_of, 6.0, settings.broadcast_row_limit)

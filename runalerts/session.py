@@ -68,10 +68,25 @@ def fits_broadcast(df: DataFrame, row_limit: int) -> bool:
 
 
 def maybe_broadcast(df: DataFrame, row_limit: int) -> DataFrame:
-    """Broadcast hint for ``df`` when its checked size allows, else ``df`` unchanged."""
+    """Broadcast hint for ``df`` when its checked size allows, else ``df`` unchanged.
+
+    For sides read directly from small inputs (a mapping file, a poll table), where
+    counting them is as cheap as reading them.
+    """
     return F.broadcast(df) if fits_broadcast(df, row_limit) else df
 
 
+def frozen_broadcast(df: DataFrame, row_limit: int) -> DataFrame:
+    """Materialise a side derived from large inputs once, then broadcast it if it is small.
+
+    Counting such a side directly would cost a second pass over its inputs; counting
+    its checkpoint only reads the (small) materialised rows, and the join then reads
+    the same rows instead of recomputing them.
+    """
+    fixed = frozen(df)
+    return F.broadcast(fixed) if fits_broadcast(fixed, row_limit) else fixed
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can read a local path."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -66,6 +66,8 @@ QUERIES = {
     "graph_daily_success_counts": history.graph_daily_success_counts,
     "gate_rerun_audit": completion.gate_rerun_audit,
     "calendar_quality_check": completion.calendar_quality_check,
+    "failure_streaks": history.failure_streaks,
+    "stale_open_runs": history.stale_open_runs,
 }
 
 FOLDERS = ["sf0.01", "odd"]
