@@ -19,6 +19,11 @@ def local_date(instant: Column, tz: str) -> Column:
     return F.to_date(local_wall_time(instant, tz))
 
 
+def utc_date(instant: Column) -> Column:
+    """UTC calendar date of an instant, whatever the session zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), instant))
+
+
 def local_day_as_utc(instant: Column, tz: str) -> Column:
     """An instant whose UTC wall clock equals the ``tz`` wall clock of ``instant``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.functions.time import day_bounds, local_date
+from runalerts.schemas import HISTORY_PARTITION
 from runalerts.settings import CompletionRules, FailureRules
 
 
@@ -26,15 +27,29 @@ def filter_state(runs: DataFrame, states: tuple[str, ...]) -> DataFrame:
     return runs.where(F.col("state").isin(*states))
 
 
+def _partitioned(runs: DataFrame) -> bool:
+    return HISTORY_PARTITION in runs.columns
+
+
 def filter_run_date(runs: DataFrame, as_of: dt.datetime, tz: str) -> DataFrame:
-    """Runs completed from local midnight of ``as_of``'s date through ``as_of``."""
+    """Runs completed from local midnight of ``as_of``'s date through ``as_of``.
+
+    On a history partitioned by completion date the same window also selects the (at
+    most two) UTC date partitions it spans, so other days are not even listed.
+    """
     start, end = day_bounds(as_of, tz)
-    return runs.where(F.col("completed_time").between(F.lit(start), F.lit(end)))
+    picked = runs.where(F.col("completed_time").between(F.lit(start), F.lit(end)))
+    if _partitioned(runs):
+        picked = picked.where(F.col(HISTORY_PARTITION).between(F.lit(start.date()), F.lit(end.date())))
+    return picked
 
 
 def filter_since(runs: DataFrame, since: dt.datetime) -> DataFrame:
     """Runs completed at or after ``since``; no upper bound."""
-    return runs.where(F.col("completed_time") >= F.lit(since))
+    picked = runs.where(F.col("completed_time") >= F.lit(since))
+    if _partitioned(runs):
+        picked = picked.where(F.col(HISTORY_PARTITION) >= F.lit(since.astimezone(dt.timezone.utc).date()))
+    return picked
 
 
 def failure_scope(runs: DataFrame, rules: FailureRules) -> DataFrame:

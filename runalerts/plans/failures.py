@@ -13,6 +13,7 @@ from runalerts.operators.mapping import team_mapping
 from runalerts.operators.messages import failure_messages
 from runalerts.operators.messages import route_recipients as route_op
 from runalerts.operators.selection import completed, failure_scope
+from runalerts.schemas import HISTORY_COLUMNS
 from runalerts.settings import DEFAULT_SETTINGS, Settings, resolve_as_of
 from runalerts.sources.readers import Tables
 
@@ -83,7 +84,8 @@ def _scoped_candidates(tables: Tables, settings: Settings) -> DataFrame:
 def exclude_notified_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """In-scope failures not in the failure ledger, with exact NOT IN semantics for NULL ids."""
     tables = Tables(spark, tables_dir)
-    return exclude_op(_scoped_candidates(tables, settings), tables.failure_ledger(), drop_null_keys=False)
+    kept = exclude_op(_scoped_candidates(tables, settings), tables.failure_ledger(), drop_null_keys=False)
+    return kept.select(*HISTORY_COLUMNS)
 
 
 def exclude_notified_runs_drop_nulls(
@@ -91,7 +93,8 @@ def exclude_notified_runs_drop_nulls(
 ) -> DataFrame:
     """In-scope failures not in the failure ledger, NULL ids ignored on both sides."""
     tables = Tables(spark, tables_dir)
-    return exclude_op(_scoped_candidates(tables, settings), tables.failure_ledger(), drop_null_keys=True)
+    kept = exclude_op(_scoped_candidates(tables, settings), tables.failure_ledger(), drop_null_keys=True)
+    return kept.select(*HISTORY_COLUMNS)
 
 
 def route_recipients(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

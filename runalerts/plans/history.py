@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runalerts.operators import quality, reports
+from runalerts.schemas import HISTORY_COLUMNS
 from runalerts.operators.selection import filter_run_date as filter_run_date_op
 from runalerts.operators.selection import filter_scope as filter_scope_op
 from runalerts.operators.selection import filter_state as filter_state_op
@@ -33,18 +34,18 @@ def scan_graph_history(spark: SparkSession, tables_dir: str, settings: Settings
 def filter_scope(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Runs of the failure job's databases and schemas."""
     rules = settings.failure
-    return filter_scope_op(Tables(spark, tables_dir).task_runs(), rules.databases, rules.schemas)
+    return filter_scope_op(Tables(spark, tables_dir).task_runs(), rules.databases, rules.schemas).select(*HISTORY_COLUMNS)
 
 
 def filter_state(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Runs in a failure state."""
-    return filter_state_op(Tables(spark, tables_dir).task_runs(), settings.failure.states)
+    return filter_state_op(Tables(spark, tables_dir).task_runs(), settings.failure.states).select(*HISTORY_COLUMNS)
 
 
 def filter_run_date(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Runs completed today (business zone) up to the failure job's run instant."""
     as_of = resolve_as_of(None, settings.failure_as_of)
-    return filter_run_date_op(Tables(spark, tables_dir).task_runs(), as_of, settings.tz)
+    return filter_run_date_op(Tables(spark, tables_dir).task_runs(), as_of, settings.tz).select(*HISTORY_COLUMNS)
 
 
 def validate_task_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -10,6 +10,7 @@ from runalerts.operators.mapping import join_team as join_team_op
 from runalerts.operators.mapping import normalize_mapping as normalize_mapping_op
 from runalerts.operators.mapping import team_mapping
 from runalerts.operators.selection import completed, failure_scope
+from runalerts.schemas import HISTORY_COLUMNS
 from runalerts.settings import DEFAULT_SETTINGS, Settings
 from runalerts.sources.readers import Tables
 
@@ -28,7 +29,7 @@ def join_team(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT
     """Every run joined to each mapping row of its name, all dates and states."""
     tables = Tables(spark, tables_dir)
     mapping = team_mapping(tables.mapping_raw(), settings.failure)
-    return join_team_op(tables.task_runs(), mapping, settings.broadcast_row_limit)
+    return join_team_op(tables.task_runs(), mapping, settings.broadcast_row_limit).select(*HISTORY_COLUMNS, "team")
 
 
 def unmapped_failures(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -32,6 +32,9 @@ TASK_HISTORY = _struct(
 )
 HISTORY_COLUMNS = TASK_HISTORY.fieldNames()
 
+# Partition column of a history written by completion date (UTC calendar date).
+HISTORY_PARTITION = "completed_date"
+
 # The nine columns the failure job reads.
 FAILURE_HISTORY_COLUMNS = [
     "query_id", "name", "database_name", "schema_name", "state",

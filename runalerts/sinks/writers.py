@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from runalerts import schemas
 from runalerts.functions.ids import fresh_prefix
+from runalerts.functions.time import utc_date
 from runalerts.session import path_exists
 
 MESSAGE_FOLDER = "message"
@@ -83,3 +84,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_history(runs: DataFrame, path: str) -> None:
+    """Write run history partitioned by UTC completion date, for pruned daily reads.
+
+    Rows are range-partitioned on completion time, so a busy day is split over several
+    tasks instead of landing in one, each task writes a contiguous time range (one or
+    two date folders), and row-group statistics within the files prune further. Rows
+    without a completion time go to the NULL-date partition.
+    """
+    dated = runs.select(*schemas.HISTORY_COLUMNS).withColumn(schemas.HISTORY_PARTITION, utc_date(F.col("completed_time")))
+    (
+        dated.repartitionByRange(F.col("completed_time"))
+        .sortWithinPartitions("completed_time")
+        .write.mode("errorifexists")
+        .partitionBy(schemas.HISTORY_PARTITION)
+        .parquet(path)
+    )

@@ -155,7 +155,7 @@ def stream_success_notices(
     return writer.start()
 
 
-DEDUPE_PARTITION = "completed_date"
+DEDUPE_PARTITION = schemas.HISTORY_PARTITION
 
 
 def stream_dedupe_task_history(
