@@ -18,16 +18,20 @@ from runalerts.session import frozen
 _PART = "_number_part"
 _POS = "_number_pos"
 _BEFORE = "_number_before"
+_SALT = "_number_salt"
 
 
 def number_rows(df: DataFrame, order: list[Column], id_col: str = "id", start: int = 1) -> DataFrame:
     """``df`` plus ``id_col`` = start, start+1, ... following ``order``.
 
     Rows tied on the whole order take the tied ids in any order; give enough order
-    columns to make the result deterministic where that matters.
+    columns to make the result deterministic where that matters. A seeded random last
+    key spreads a large group of identical rows (re-delivered copies) over several
+    range partitions instead of one; the checkpoint then fixes which row got which id.
     """
     part = F.spark_partition_id()
-    tagged = df.orderBy(*order).select(
+    salted = df.withColumn(_SALT, F.rand(seed=17))
+    tagged = salted.orderBy(*order, F.col(_SALT)).drop(_SALT).select(
         "*",
         part.alias(_PART),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_POS),
