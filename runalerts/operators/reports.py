@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runalerts.functions.time import local_date
 from runalerts.operators.selection import completed, filter_state, with_local_date
-from runalerts.session import frozen_broadcast
+from runalerts.session import frozen, frozen_broadcast
 from runalerts.settings import FAILURE_STATES, SUCCEEDED
 
 
@@ -105,3 +105,69 @@ def failure_streaks(runs: DataFrame, row_limit: int) -> DataFrame:
         )
         .where(F.col("current_streak") > 0)
     )
+
+
+def longest_failure_streaks(runs: DataFrame) -> DataFrame:
+    """Per task: finished runs, failures, the longest and the current run of consecutive failures.
+
+    Order is completion time, then run id and state. Ordering each task's runs in one
+    window would put a task holding a large share of all runs into a single task, so
+    instead the finished runs are range-partitioned in that order (a hot task spans
+    many partitions) and checkpointed. Within each (partition, task) piece a running
+    count of successes splits the failures into runs, and the piece is summarised:
+    failures before its first success, after its last, and the longest run between.
+    The pieces of a task, at most one per partition, are folded in partition order.
+    """
+    finished = filter_state(completed(runs), (SUCCEEDED, *FAILURE_STATES)).select(
+        "name",
+        "completed_time",
+        "query_id",
+        "state",
+        (F.col("state") != F.lit(SUCCEEDED)).cast("long").alias("fail"),
+        F.rand(seed=29).alias("_salt"),
+    )
+    order = [F.col("name"), F.col("completed_time"), F.asc_nulls_last("query_id"), F.col("state"), F.col("_salt")]
+    placed = frozen(finished.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    piece = Window.partitionBy("_part", "name").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    runs_in_piece = placed.withColumn("_oks", F.sum(F.lit(1) - F.col("fail")).over(piece))
+    groups = runs_in_piece.where(F.col("fail") == 1).groupBy("_part", "name", "_oks").agg(F.count(F.lit(1)).alias("n"))
+    totals = placed.groupBy("_part", "name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("fail").alias("fails"), F.sum(F.lit(1) - F.col("fail")).alias("oks")
+    )
+    edges = groups.join(totals.select("_part", "name", "oks"), ["_part", "name"]).groupBy("_part", "name").agg(
+        F.sum(F.when(F.col("_oks") == 0, F.col("n"))).alias("prefix"),
+        F.sum(F.when((F.col("_oks") == F.col("oks")) & (F.col("oks") > 0), F.col("n"))).alias("suffix"),
+        F.max(F.when((F.col("_oks") > 0) & (F.col("_oks") < F.col("oks")), F.col("n"))).alias("inner"),
+    )
+    pieces = totals.join(edges, ["_part", "name"], "left").select(
+        "name",
+        F.struct(
+            F.col("_part").alias("part"),
+            (F.col("oks") > 0).alias("has_ok"),
+            F.col("fails").cast("long").alias("fails"),
+            F.coalesce("prefix", F.lit(0)).cast("long").alias("prefix"),
+            F.coalesce("suffix", F.lit(0)).cast("long").alias("suffix"),
+            F.coalesce("inner", F.lit(0)).cast("long").alias("inner"),
+            F.col("rows").cast("long").alias("rows"),
+        ).alias("piece"),
+    )
+    per_task = pieces.groupBy("name").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    start = F.struct(F.lit(0).cast("long").alias("best"), F.lit(0).cast("long").alias("current"))
+
+    def step(acc, p):
+        joined = acc["current"] + p["fails"]
+        with_ok = F.struct(
+            F.greatest(acc["best"], acc["current"] + p["prefix"], p["inner"], p["suffix"]).alias("best"),
+            p["suffix"].alias("current"),
+        )
+        without_ok = F.struct(F.greatest(acc["best"], joined).alias("best"), joined.alias("current"))
+        return F.when(p["has_ok"], with_ok).otherwise(without_ok)
+
+    folded = per_task.select("name", "pieces", F.aggregate("pieces", start, step).alias("s"))
+    return folded.select(
+        "name",
+        F.aggregate("pieces", F.lit(0).cast("long"), lambda a, p: a + p["rows"]).alias("runs"),
+        F.aggregate("pieces", F.lit(0).cast("long"), lambda a, p: a + p["fails"]).alias("failures"),
+        F.col("s.best").alias("longest_streak"),
+        F.col("s.current").alias("current_streak"),
+    )

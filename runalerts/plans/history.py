@@ -103,3 +103,8 @@ def stale_open_runs(spark: SparkSession, tables_dir: str, settings: Settings = D
     """Runs still open six hours after their schedule at the failure job's run instant."""
     as_of = resolve_as_of(None, settings.failure_as_of)
     return quality.stale_open_runs(Tables(spark, tables_dir).task_runs(), as_of, 6.0, settings.broadcast_row_limit)
+
+
+def longest_failure_streaks(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per task: finished runs, failures, and the longest and current runs of consecutive failures."""
+    return reports.longest_failure_streaks(Tables(spark, tables_dir).task_runs())

@@ -54,3 +54,47 @@ def test_stale_open_runs(spark):
     df = spark.createDataFrame(rows, schemas.TASK_HISTORY)
     out = sorted((str(r.query_id), r.open_hours) for r in stale_open_runs(df, as_of, 6.0, 10).collect())
     assert out == [("None", 26.0), ("q1", 11.0)]
+
+
+def _brute_streaks(rows):
+    by_task = {}
+    for r in rows:
+        if r[9] is None or r[5] not in ("SUCCEEDED", "FAILED", "FAILED_AND_AUTO_SUSPENDED", "CANCELLED", "SKIPPED"):
+            continue
+        by_task.setdefault(r[1], []).append((r[9], r[0] is None, r[0] or "", r[5]))
+    out = {}
+    for name, events in by_task.items():
+        events.sort()
+        best = cur = fails = 0
+        for _, _, _, state in events:
+            if state == "SUCCEEDED":
+                cur = 0
+            else:
+                cur += 1
+                fails += 1
+                best = max(best, cur)
+        out[name] = (len(events), fails, best, cur)
+    return out
+
+
+def test_longest_failure_streaks_match_brute_force(spark):
+    from runalerts.operators.reports import longest_failure_streaks
+
+    rng = random.Random(21)
+    start = ts("2024-02-01 00:00:00")
+    rows = []
+    for i in range(1500):
+        task = rng.choice(["HOT"] * 6 + ["A", "B", "C", "ALLFAIL"])
+        state = "FAILED" if task == "ALLFAIL" else rng.choice(["SUCCEEDED", "FAILED", "FAILED", "CANCELLED", "SKIPPED"])
+        done = start + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 5))
+        rows.append(run(f"q{i}", task, state, done))
+    rows.append(run("open", "A", "EXECUTING", None))
+    rows += [rows[3]] * 4  # re-delivered copies
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {r.name: (r.runs, r.failures, r.longest_streak, r.current_streak)
+               for r in longest_failure_streaks(history(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == _brute_streaks(rows)
+    assert got["ALLFAIL"][2] == got["ALLFAIL"][1] == got["ALLFAIL"][3]

@@ -68,6 +68,7 @@ QUERIES = {
     "calendar_quality_check": completion.calendar_quality_check,
     "failure_streaks": history.failure_streaks,
     "stale_open_runs": history.stale_open_runs,
+    "longest_failure_streaks": history.longest_failure_streaks,
 }
 
 FOLDERS = ["sf0.01", "odd"]
