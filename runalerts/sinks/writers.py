@@ -23,10 +23,15 @@ def write_outbox(messages: DataFrame, outbox_dir: str, keys: list[str], gzip: bo
     below it, named by a fresh random UUID unrelated to the message id, which holds
     exactly one file. Only the message keys are written, NULL fields as JSON null.
     Existing files are never touched.
+
+    Messages are first spread round-robin over the cluster's parallelism, because a
+    file per message makes the write cost per file, and a message table that comes
+    from one small input file would otherwise be written by a single task.
     """
     run_dir = f"{outbox_dir.rstrip('/')}/{uuid.uuid4()}"
+    spread = messages.select(*keys).repartition(messages.sparkSession.sparkContext.defaultParallelism)
     (
-        messages.select(*keys, fresh_prefix().alias(MESSAGE_FOLDER))
+        spread.select(*keys, fresh_prefix().alias(MESSAGE_FOLDER))
         .write.mode("errorifexists")
         .partitionBy(MESSAGE_FOLDER)
         .option("ignoreNullFields", "false")

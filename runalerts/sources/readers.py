@@ -102,10 +102,13 @@ def read_outbox_messages(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.OUTBOX_MESSAGES)
 
 
-def read_outbox_files(spark: SparkSession, path: str, schema: T.StructType, gzip: bool = False) -> DataFrame:
-    """Message files written by an outbox sink, one row per file, keys as columns."""
-    pattern = f"{path.rstrip('/')}/*/*.json" + (".gz" if gzip else "")
-    return spark.read.schema(schema).json(pattern).select(*schema.fieldNames())
+def read_outbox_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Message files written by an outbox sink run, one row per file, keys as columns.
+
+    The run folder is read with partition discovery (one folder per message), which
+    lists the folders in parallel; compressed files are recognised by their extension.
+    """
+    return spark.read.schema(schema).json(path.rstrip("/")).select(*schema.fieldNames())
 
 
 class Tables:

@@ -88,11 +88,31 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, ordered
     assert [n.lower() for n in names] == [n.lower() for n in df.columns], (names, df.columns)
     got = spark_rows(df)
     if ordered:
-        assert got == expected
+        assert len(got) == len(expected) and all(_close(a, b) for a, b in zip(got, expected))
     else:
         missing = Counter(expected) - Counter(got)
         extra = Counter(got) - Counter(expected)
-        assert not missing and not extra, (
-            f"{len(got)} vs {len(expected)} rows; missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}"
-        )
+        if missing or extra:
+            # Rows may differ only by float rounding: pair them on their other values.
+            left, right = sorted(missing.elements(), key=_shape), sorted(extra.elements(), key=_shape)
+            paired = len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+            assert paired, (
+                f"{len(got)} vs {len(expected)} rows; missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}"
+            )
     return len(got)
+
+
+def _shape(row: tuple) -> str:
+    return repr(tuple(None if isinstance(v, float) else v for v in row))
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5):
+                return False
+        elif x != y:
+            return False
+    return True

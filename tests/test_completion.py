@@ -50,7 +50,7 @@ def test_eight_successes_notify_once(spark, workdir):
     assert [(r.id, r.day, r.count_task, r.root_task_id) for r in rows] == [(1, "WD1", 8, "ROOT_A")]
     assert rows[0].completed_time == dt.datetime(2024, 1, 2, 18, 7)
     assert first.statuses.first().status is None
-    messages = read_outbox_files(spark, first.outbox_run, schemas.SUCCESS_MESSAGE, gzip=True).collect()
+    messages = read_outbox_files(spark, first.outbox_run, schemas.SUCCESS_MESSAGE).collect()
     assert len(messages) == 1 and messages[0].messageType == "WD1 Updated4"
     assert messages[0].timestamp == "2024-01-02 23:00:00.000"
     assert messages[0].emails == ["readers@example.com", "owner@example.com"]
