@@ -40,8 +40,10 @@ def sent_at_text(instant: Column, tz: str, pattern: str, suffix: str = "") -> Co
 
 
 def parse_calendar_date(text: Column) -> Column:
-    """A ``YYYY-MM-DD`` text as a date; under ANSI mode a malformed text fails the job."""
-    return F.to_date(text, "yyyy-MM-dd")
+    """A ``YYYY-MM-DD`` text as a date. A non-NULL text that does not parse fails the job
+    (whatever the session's ANSI setting) instead of silently becoming NULL."""
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("bad calendar date: "), text))).otherwise(parsed)
 
 
 def day_bounds(as_of: dt.datetime, tz: str) -> tuple[dt.datetime, dt.datetime]:

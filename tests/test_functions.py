@@ -96,3 +96,20 @@ def test_stable_message_id(spark):
     assert all(shape.match(i) for i in ids)
     assert ids[0] == ids[1]
     assert len(set(ids)) == len(pairs) - 1
+
+
+def test_malformed_calendar_date_fails_the_read(spark):
+    import pytest
+
+    from runalerts.functions.time import parse_calendar_date
+
+    good = _one_column(spark, ["2024-03-01", None], parse_calendar_date)
+    assert good == [dt.date(2024, 3, 1), None]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(Exception, match="bad calendar date"):
+                _one_column(spark, ["2024-03-01", "2024-13-45"], parse_calendar_date)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
