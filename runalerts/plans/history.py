@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runalerts.operators import quality, reports
+from runalerts.plans import jobs
 from runalerts.schemas import HISTORY_COLUMNS
 from runalerts.operators.selection import filter_run_date as filter_run_date_op
 from runalerts.operators.selection import filter_scope as filter_scope_op
 from runalerts.operators.selection import filter_state as filter_state_op
 from runalerts.session import fresh_dir
 from runalerts.settings import DEFAULT_SETTINGS, Settings, resolve_as_of
-from runalerts.sinks.writers import write_table
 from runalerts.sources.readers import Tables
 from runalerts.sources.readers import scan_graph_history as scan_graph_history_op
 from runalerts.sources.readers import scan_task_history as scan_task_history_op
@@ -54,23 +54,14 @@ def validate_task_history(spark: SparkSession, tables_dir: str, settings: Settin
     Valid rows go to a clean history table and quarantined rows to a quarantine table,
     both new folders under the shared checkpoint folder; the quarantine is returned.
     """
-    valid, quarantined = quality.validate_task_history(Tables(spark, tables_dir).task_runs())
     out = fresh_dir(spark, "history-check")
-    write_table(valid, f"{out}/clean")
-    write_table(quarantined, f"{out}/quarantine")
-    return read_task_history_quarantine(spark, f"{out}/quarantine")
-
-
-def read_task_history_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("query_id", "name", "state", "completed_time", "reason")
+    _, quarantined = jobs.split_history(Tables(spark, tables_dir).task_runs(), f"{out}/clean", f"{out}/quarantine")
+    return quarantined.select("query_id", "name", "state", "completed_time", "reason")
 
 
 def dedupe_task_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct history rows with their number of copies, written as a table and read back."""
-    distinct = quality.dedupe_task_history(Tables(spark, tables_dir).task_runs())
-    out = fresh_dir(spark, "history-distinct")
-    write_table(distinct, out)
-    return spark.read.parquet(out)
+    return jobs.write_distinct_history(Tables(spark, tables_dir).task_runs(), fresh_dir(spark, "history-distinct"))
 
 
 def task_failure_rates(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from runalerts import schemas
+from runalerts.operators import quality
 from runalerts.operators.completion import success_notices, success_status
 from runalerts.operators.failures import pending_failures
 from runalerts.operators.mapping import team_mapping
@@ -24,6 +25,7 @@ from runalerts.sinks.writers import (
     append_success_ledger,
     write_failure_outbox,
     write_success_outbox,
+    write_table,
 )
 from runalerts.sources.readers import (
     read_parquet,
@@ -124,3 +126,19 @@ def send_failure_messages(messages: DataFrame, outbox_dir: str) -> tuple[int, st
 def send_success_messages(messages: DataFrame, outbox_dir: str) -> tuple[int, str]:
     """Publish caller-supplied completion fields, one gzip JSON file each; returns (0, run folder)."""
     return 0, write_success_outbox(messages, outbox_dir)
+
+
+def split_history(runs: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid history rows to ``clean_path`` and rows the jobs cannot key or date,
+    with their reason, to ``quarantine_path``; returns both tables as read back."""
+    valid, quarantined = quality.validate_task_history(runs)
+    write_table(valid, clean_path)
+    write_table(quarantined, quarantine_path)
+    spark = runs.sparkSession
+    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+
+
+def write_distinct_history(runs: DataFrame, path: str) -> DataFrame:
+    """Write each distinct history row once, with its number of copies; returns the table."""
+    write_table(quality.dedupe_task_history(runs), path)
+    return runs.sparkSession.read.parquet(path)
