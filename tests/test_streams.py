@@ -99,3 +99,26 @@ def test_success_stream_notifies_when_count_reaches_expected(spark, workdir):
     _drop(spark, rows[9:], src, "part4")
     go()
     assert scan_success_ledger(spark, ledger).count() == 1
+
+
+def test_success_stream_counts_late_rows_within_the_watermark(spark, workdir):
+    src = f"{workdir}/history"
+    ledger = f"{workdir}/ledger"
+    spark.createDataFrame([], schemas.SUCCESS_LEDGER).write.parquet(ledger)
+    day = dt.datetime(2024, 1, 3, 18, 0, tzinfo=dt.timezone.utc)  # working day 2 of January 2024
+    rows = [run(f"r{i}", f"T{i}", "SUCCEEDED", day + dt.timedelta(minutes=i), root="ROOT_L") for i in range(8)]
+    later = run("x1", "T0", "SUCCEEDED", day + dt.timedelta(hours=20), root="ROOT_M")
+    _drop(spark, rows[:6] + [later], src, "part1")
+    _drop(spark, rows[6:], src, "part2")  # arrive after a row of the next local day
+
+    def go():
+        stream_success_notices(
+            spark, _files_in(src), weekday_calendar(spark), ledger, f"{workdir}/outbox", routes(spark),
+            f"{workdir}/checkpoint", settings=TEST_SETTINGS, max_files_per_trigger=1,
+        ).awaitTermination()
+
+    go()
+    notices = scan_success_ledger(spark, ledger).collect()
+    assert [(n.day, n.count_task, n.root_task_id) for n in notices] == [("WD2", 8, "ROOT_L")]
+    go()
+    assert scan_success_ledger(spark, ledger).count() == 1
