@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runalerts import schemas
-from runalerts.functions.time import local_day_as_utc
+from runalerts.functions.time import local_day_as_utc, utc_date
 from runalerts.operators.completion import label_dates, max_ledger_id
 from runalerts.operators.exclusion import exclude_notified_dates, exclude_notified_runs
 from runalerts.operators.failures import FAILURE_LEDGER_COLUMNS, number_failures, project_failures
@@ -156,6 +156,39 @@ def stream_success_notices(
 
 
 DEDUPE_PARTITION = schemas.HISTORY_PARTITION
+DIGEST = "row_digest"
+
+
+def row_digest(cols: list[str]) -> F.Column:
+    """128-bit digest of a history row; equal rows (NULL equal to NULL) get equal digests.
+
+    Instants enter as epoch microseconds, so the digest does not depend on the session
+    time zone, and NULL is kept apart from the text 'null'.
+    """
+    parts = [
+        F.unix_micros(F.col(c)).alias(c) if schemas.TASK_HISTORY[c].dataType == T.TimestampType() else F.col(c)
+        for c in cols
+    ]
+    return F.md5(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}))
+
+
+def _date_window(date: F.Column, span) -> F.Column:
+    window = F.lit(False)
+    if span["lo"] is not None:
+        window = window | date.between(F.lit(span["lo"]), F.lit(span["hi"]))
+    if span["undated"]:
+        window = window | date.isNull()
+    return window
+
+
+def _span(df: DataFrame):
+    """Row count and completion-date range of a batch-sized frame (one aggregate row)."""
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(DEDUPE_PARTITION).alias("lo"),
+        F.max(DEDUPE_PARTITION).alias("hi"),
+        F.count_if(F.col(DEDUPE_PARTITION).isNull()).alias("undated"),
+    ).first()
 
 
 def stream_dedupe_task_history(
@@ -168,40 +201,62 @@ def stream_dedupe_task_history(
 ) -> StreamingQuery:
     """Append each distinct run row to ``output_path`` exactly once, however late its copy.
 
-    The output table is the memory of what was seen: each micro-batch drops its own
-    repeats, then anti-joins (NULL-safe, on all columns) against the output rows of the
-    completion dates it covers. The output is partitioned by completion date, so that
-    lookup reads only those partitions, and state does not grow in executor memory.
+    The output table is the memory of what was seen, partitioned by completion date and
+    carrying a digest of each row. Each micro-batch drops its own repeats, then:
+
+    1. anti-joins on the digest against the output's digest column, read only for the
+       batch's dates: a row whose digest was never written is new, since equal rows
+       always share a digest;
+    2. compares the few digest matches on all columns (NULL-safe) with the output rows
+       of just their dates, so a digest collision can never drop a distinct row.
+
+    State therefore lives in the table, not in executor memory, and a batch without
+    late copies reads only the digest column.
     """
     cols = schemas.HISTORY_COLUMNS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(cols).withColumn(
-            DEDUPE_PARTITION, F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("completed_time")))
+        # Batch-sized intermediates are kept for the length of the batch only; a lost
+        # executor recomputes them from the batch's files.
+        rows = (
+            batch.dropDuplicates(cols)
+            .withColumn(DEDUPE_PARTITION, utc_date(F.col("completed_time")))
+            .withColumn(DIGEST, row_digest(cols))
+            .persist()
         )
-        rows = frozen(rows)
-        span = rows.agg(
-            F.min(DEDUPE_PARTITION).alias("lo"),
-            F.max(DEDUPE_PARTITION).alias("hi"),
-            F.count_if(F.col(DEDUPE_PARTITION).isNull()).alias("undated"),
-        ).first()
         seen = read_parquet_or_empty(spark, output_path, _dedupe_schema())
         date = F.col(DEDUPE_PARTITION)
-        window = F.lit(False)
-        if span["lo"] is not None:
-            window = window | date.between(F.lit(span["lo"]), F.lit(span["hi"]))
-        if span["undated"]:
-            window = window | date.isNull()
-        seen = seen.where(window)
-        new = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in [*cols, DEDUPE_PARTITION]], "left_anti")
-        new.write.mode("append").partitionBy(DEDUPE_PARTITION).parquet(output_path)
+        # The digest covers completed_time, so it alone is the join key; the date only prunes.
+        digests = seen.where(_date_window(date, _span(rows))).select(DIGEST)
+        new = rows.join(digests, DIGEST, "left_anti")
+        matched = rows.join(digests, DIGEST, "left_semi").persist()
+        span = _span(matched)
+        if span["rows"]:
+            stored = seen.where(_date_window(date, span)).join(matched.select(DIGEST).distinct(), DIGEST, "left_semi")
+            on = [matched[c].eqNullSafe(stored[c]) for c in [*cols, DEDUPE_PARTITION]]
+            new = new.unionByName(matched.join(stored, on, "left_anti"))
+        # Contiguous time ranges per task: about one file per task and date, and a busy
+        # date is still split over several tasks.
+        (
+            new.repartitionByRange(F.col("completed_time"))
+            .sortWithinPartitions("completed_time")
+            .write.mode("append")
+            .partitionBy(DEDUPE_PARTITION)
+            .parquet(output_path)
+        )
+        matched.unpersist()
+        rows.unpersist()
 
     stream = history_stream(spark, history_dir, max_files_per_trigger)
     return _start(stream, "dedupe_task_history", checkpoint, handle, available_now)
 
 
 def _dedupe_schema() -> T.StructType:
-    return T.StructType([*schemas.TASK_HISTORY.fields, T.StructField(DEDUPE_PARTITION, T.DateType(), True)])
+    return T.StructType([
+        *schemas.TASK_HISTORY.fields,
+        T.StructField(DIGEST, T.StringType(), True),
+        T.StructField(DEDUPE_PARTITION, T.DateType(), True),
+    ])
 
 
 def read_deduped(spark: SparkSession, output_path: str) -> DataFrame:
