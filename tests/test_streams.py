@@ -122,3 +122,17 @@ def test_success_stream_counts_late_rows_within_the_watermark(spark, workdir):
     assert [(n.day, n.count_task, n.root_task_id) for n in notices] == [("WD2", 8, "ROOT_L")]
     go()
     assert scan_success_ledger(spark, ledger).count() == 1
+
+
+def test_dedupe_stream_never_drops_a_row_on_a_digest_match(spark, workdir, monkeypatch):
+    from runalerts.streaming import streams
+
+    # A digest that collides for every row, so each later row takes the exact comparison.
+    monkeypatch.setattr(streams, "row_digest", lambda cols: F.lit("collide"))
+    src = f"{workdir}/history"
+    a = run("a", "T", "SUCCEEDED", "2024-01-02 10:00:00")
+    _drop(spark, [a], src, "part1")
+    _drop(spark, [a, run("b", "T", "SUCCEEDED", "2024-01-02 10:00:00"), run("c", "T", "FAILED", "2024-01-02 12:00:00")], src, "part2")
+    out = f"{workdir}/distinct"
+    stream_dedupe_task_history(spark, _files_in(src), out, f"{workdir}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.query_id for r in read_deduped(spark, out).collect()) == ["a", "b", "c"]
