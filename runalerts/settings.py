@@ -2,8 +2,9 @@
 
 Everything the jobs would otherwise hard-code lives here as frozen dataclasses, so one
 code path serves every environment. ``DEFAULT_SETTINGS`` describes the bundled sample
-deployment (its databases, schemas, teams and the replay instants of its 2024 history);
-a production job builds its own ``Settings`` or passes ``as_of=None`` to use the clock.
+deployment (its databases, schemas, teams and the replay instants of its 2024 history).
+A job without an explicit ``as_of`` uses the configured replay instant, or the clock when
+the settings configure none (``Settings(..., failure_as_of=None)``).
 """
 
 from __future__ import annotations
