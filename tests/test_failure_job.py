@@ -123,3 +123,33 @@ def test_ledger_append_keeps_earlier_rows_and_milliseconds(spark, workdir):
     assert after.where(F.col("query_id").isNull()).count() == 1
     micros = after.select((F.unix_micros("completed_time") % 1000).alias("m")).distinct().collect()
     assert [r.m for r in micros] == [0]
+
+
+def _jobs_for(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_spark_jobs_per_run_do_not_grow_with_the_number_of_alerts(spark, workdir):
+    mapping(spark, MAPPING_ROWS).write.parquet(f"{workdir}/mapping.parquet")
+    counts = {}
+    for n in (3, 60):
+        rows = [run(f"x{n}-{i:03d}", "TSK_A", "FAILED", "2024-01-15 20:00:00") for i in range(n)]
+        ledger = f"{workdir}/ledger{n}"
+        failure_ledger(spark, ["q09"]).write.parquet(ledger)
+
+        def job():
+            result = run_failure_alerts(
+                spark, history(spark, rows), f"{workdir}/mapping.parquet", ledger, f"{workdir}/outbox{n}",
+                routes(spark), settings=TEST_SETTINGS,
+            )
+            assert result.status == f"Total Task Failed : {n}"
+
+        counts[n] = _jobs_for(spark, f"failure-run-{n}", job)
+    assert counts[3] == counts[60] and counts[3] > 0, counts
+    print("spark jobs per failure run:", counts)
