@@ -26,7 +26,7 @@ from runalerts.operators.messages import failure_messages, success_messages
 from runalerts.operators.numbering import number_rows
 from runalerts.operators.selection import completion_scope, failure_scope, filter_since
 from runalerts.plans.jobs import read_mapping
-from runalerts.session import frozen, shared_dir
+from runalerts.session import shared_dir
 from runalerts.settings import UTC, DEFAULT_SETTINGS, Settings
 from runalerts.sinks.writers import (
     append_failure_ledger,
