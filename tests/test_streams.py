@@ -136,3 +136,30 @@ def test_dedupe_stream_never_drops_a_row_on_a_digest_match(spark, workdir, monke
     out = f"{workdir}/distinct"
     stream_dedupe_task_history(spark, _files_in(src), out, f"{workdir}/checkpoint", max_files_per_trigger=1).awaitTermination()
     assert sorted(r.query_id for r in read_deduped(spark, out).collect()) == ["a", "b", "c"]
+
+
+def test_failure_stream_reads_mapping_files_added_between_batches(spark, workdir):
+    import os
+
+    src, maps, ledger = f"{workdir}/history", f"{workdir}/mapping", f"{workdir}/ledger"
+    os.makedirs(maps)
+    # Made-up mapping lines, written as header-less CSV as the mapping export would be.
+    with open(f"{maps}/part-1.csv", "w") as handle:
+        handle.write("  tsk_a ,BUSINESS.SUPPLY,LOGISTICS\n")
+    spark.createDataFrame([], schemas.FAILURE_LEDGER).write.parquet(ledger)
+    _drop(spark, [run("n1", "TSK_NEW", "FAILED", "2024-01-15 20:00:00"), run("a1", "TSK_A", "FAILED", "2024-01-15 20:00:00")], src, "part1")
+
+    def go():
+        stream_failure_alerts(
+            spark, _files_in(src), maps, ledger, f"{workdir}/outbox", routes(spark), f"{workdir}/checkpoint",
+            settings=TEST_SETTINGS, max_files_per_trigger=1,
+        ).awaitTermination()
+
+    go()
+    assert sorted(r.query_id for r in scan_failure_ledger(spark, ledger).collect()) == ["a1"]
+    with open(f"{maps}/part-2.csv", "w") as handle:
+        handle.write("TSK_NEW,BUSINESS.SUPPLY,\n")
+    _drop(spark, [run("n2", "TSK_NEW", "CANCELLED", "2024-01-16 20:00:00")], src, "part2")
+    go()
+    rows = sorted((r.query_id, r.team) for r in scan_failure_ledger(spark, ledger).collect())
+    assert rows == [("a1", "LOGISTICS"), ("n2", "PLANNING")]
