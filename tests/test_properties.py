@@ -112,3 +112,49 @@ def test_stream_reports_the_same_runs_however_batched(spark, workdir):
         got = scan_failure_ledger(spark, ledger).drop("id", "load_time").distinct().collect()
         outcomes.append(sorted(tuple(r) for r in got))
     assert outcomes[0] == outcomes[1] == outcomes[2] and outcomes[0]
+
+
+def test_success_stream_with_daily_files_equals_batch_job_at_each_day_end(spark, workdir):
+    from zoneinfo import ZoneInfo
+
+    from runalerts.plans.jobs import run_success_notices
+    from runalerts.sources.readers import scan_success_ledger
+    from runalerts.streaming.streams import stream_success_notices
+    from tests.builders import weekday_calendar
+
+    zone = ZoneInfo(TZ)
+    rng = random.Random(12)
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 2, 1)]
+    per_day = {}
+    for day in days:
+        rows = []
+        for root in ("ROOT_A", "ROOT_B", "ROOT_C"):
+            for i in range(rng.choice([7, 8, 8, 9])):
+                local = dt.datetime.combine(day, dt.time(1 + 2 * i, rng.randint(0, 59)), tzinfo=zone)
+                rows.append(run(f"{root}-{day}-{i}", f"T{i}", "SUCCEEDED", local.astimezone(dt.timezone.utc), root=root))
+        per_day[day] = rows
+    cal = weekday_calendar(spark)
+    empty = spark.createDataFrame([], schemas.SUCCESS_LEDGER)
+
+    batch_ledger = f"{workdir}/batch-ledger"
+    empty.write.parquet(batch_ledger)
+    all_rows = [r for day in days for r in per_day[day]]
+    for day in days:
+        end = dt.datetime.combine(day, dt.time(23, 59, 59), tzinfo=zone).astimezone(dt.timezone.utc)
+        run_success_notices(spark, history(spark, all_rows), cal, batch_ledger, f"{workdir}/batch-outbox",
+                            routes(spark), as_of=end, settings=TEST_SETTINGS)
+
+    src, stream_ledger = f"{workdir}/history", f"{workdir}/stream-ledger"
+    empty.write.parquet(stream_ledger)
+    for i, day in enumerate(days):
+        history(spark, per_day[day]).coalesce(1).write.parquet(f"{src}/day{i}")
+    stream_success_notices(
+        spark, f"{src}/*", cal, stream_ledger, f"{workdir}/stream-outbox", routes(spark), f"{workdir}/checkpoint",
+        settings=TEST_SETTINGS, max_files_per_trigger=1,
+    ).awaitTermination()
+
+    def notices(path):
+        return sorted((r.root_task_id, r.day, r.count_task, r.completed_time) for r in scan_success_ledger(spark, path).collect())
+
+    assert notices(stream_ledger) == notices(batch_ledger)
+    assert notices(batch_ledger)
