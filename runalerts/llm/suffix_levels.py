@@ -35,7 +35,7 @@ from runalerts.llm.text_arrays import Texts, mix, slices
 
 MATCH = 50
 GRAM = 16
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 6 << 20
 LEAST_BUCKETS = 64
 BATCH = 1 << 18
 LAST = np.iinfo(np.int64).max
