@@ -25,13 +25,12 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from runalerts.llm.text_arrays import SPACES, Texts, slices
+from runalerts.llm.text_arrays import SPACES, Texts, encode_units, slices
 from runalerts.session import frozen
 
 SIZE = 1024
 SEPARATOR = 2
 RANK_ROWS = 100_000
-CACHED_UNITS = 400_000
 
 
 @lru_cache(maxsize=2)
@@ -39,46 +38,33 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, dict[bytes, np.ndarray]]:
     return Tokenizer.from_str(definition), {}
 
 
-def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Start and text of each unit: stretches that begin with a space before a word.
+def _units(texts: Texts) -> np.ndarray:
+    """Start of each unit: stretches that begin with a space before a word.
 
     Byte-level tokenizers join a space to the word after it, so no token crosses these places,
     and a unit has the same ids in every text.
     """
     data = texts.data
+    if not len(data):
+        return np.zeros(0, np.int64)
     ascii_word = (data < 128) & ~SPACES[data]
     before = np.concatenate(([False], ascii_word[:-1]))
     after = np.concatenate((ascii_word[1:], [False]))
     joined = np.concatenate((~SPACES[data[1:]], [False]))
     begins = (data == 32) & (after | (before & joined))
     begins[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
-    starts = np.flatnonzero(begins)
-    return starts, np.searchsorted(texts.bounds, starts, side="right") - 1
+    return np.flatnonzero(begins)
 
 
 def encode(texts: Texts, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and where each text's ids start. Each distinct unit is encoded once."""
     tokenizer, known = _tokenizer(definition)
-    if not len(texts.data):
-        return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-    starts, owner = _units(texts)
-    ends = np.append(starts[1:], len(texts.data))
-    _, first, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-    body = texts.data.tobytes()
-    units = [body[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    if len(known) > CACHED_UNITS:
-        known.clear()
-    new = [u for u in units if u not in known]
-    for unit, found in zip(new, tokenizer.encode_batch_fast([u.decode() for u in new], add_special_tokens=False)):
-        known[unit] = np.array(found.ids, np.uint32)
-    ids = [known[u] for u in units]
-    sizes = np.array([len(i) for i in ids])
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes[which]
-    total = np.cumsum(counts)
-    take = np.arange(total[-1]) + np.repeat(begins[which] - (total - counts), counts)
-    bounds = np.concatenate(([0], total))[np.searchsorted(owner, np.arange(len(texts) + 1))]
-    return np.concatenate(ids)[take], bounds
+
+    def encoded(new: list[bytes]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast([unit.decode() for unit in new], add_special_tokens=False)
+        return [np.array(one.ids, np.uint32) for one in found]
+
+    return encode_units(texts, _units(texts), known, encoded)
 
 
 def pieces(documents: DataFrame, definition: str, size: int = SIZE, separator: int = SEPARATOR) -> DataFrame:

@@ -14,7 +14,13 @@ from runalerts.llm import quality as quality_rules
 from runalerts.llm import toxicity as toxic_voters
 from runalerts.llm.jaccard import similar
 from runalerts.llm.packing import pack
+from runalerts.llm.permutation_index import nearest
+from runalerts.llm.sentence_pieces import decode, encode
 from runalerts.llm.suffix_levels import find_repeats, kept_bytes
+from runalerts.llm.tag_paths import extract
+from runalerts.llm.token_counts import token_count
+from runalerts.llm.warc import read_archive, write_archive
+from runalerts.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +73,40 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its training sequence and its offset there."""
     return pack(_table(spark, folder, "documents"), read_tokenizer())
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, with its length in characters."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from a fresh archive: payload size, digest and kind of record."""
+    archive = fresh_dir(spark, "archive")
+    index = write_archive(_table(spark, folder, "pages"), archive)
+    return read_archive(index, archive).drop("url", "payload")
+
+
+def read_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """Content of a SentencePiece model file, by default from the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and a digest of the text that they decode to; a giant document has a row per chunk."""
+    model = read_pieces()
+    encoded = encode(_table(spark, folder, "documents"), model)
+    back = F.md5(decode(F.col("ids"), F.col("chunk"), model))
+    return encoded.select("doc_id", "chunk", (F.length("ids") / 4).cast("long").alias("n_tokens"), back.alias("text_md5"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return _table(spark, folder, "documents").select("doc_id", token_count(F.col("text"), read_pieces()).alias("n_tokens"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all vectors."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))

@@ -7,13 +7,14 @@ cost a few array operations instead of a Python loop. Hashes are the same in eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+CACHED_UNITS = 400_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -101,3 +102,32 @@ def ngrams(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np
         total = total * _STEP + words[j : j + size]
     at = np.flatnonzero(owner[:size] == owner[n - 1 :])
     return mix(total[at]), at
+
+
+def encode_units(
+    texts: Texts,
+    starts: np.ndarray,
+    known: dict[bytes, np.ndarray],
+    encode: Callable[[list[bytes]], list[np.ndarray]],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode texts that fall apart into units at ``starts``: all ids end to end, and where each text's ids start.
+
+    Each distinct unit is encoded once; ``known`` keeps them for the next texts, up to a bound.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+    ends = np.append(starts[1:], len(texts.data))
+    _, first, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+    body = texts.data.tobytes()
+    units = [body[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    if len(known) > CACHED_UNITS:
+        known.clear()
+    new = [unit for unit in units if unit not in known]
+    known.update(zip(new, encode(new)))
+    ids = [known[unit] for unit in units]
+    sizes = np.array([len(i) for i in ids])
+    begins = np.cumsum(sizes) - sizes
+    counts = sizes[which]
+    total = np.cumsum(counts)
+    take = np.arange(total[-1]) + np.repeat(begins[which] - (total - counts), counts)
+    return np.concatenate(ids)[take], np.concatenate(([0], total))[np.searchsorted(starts, texts.bounds)]
