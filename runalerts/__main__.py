@@ -6,7 +6,8 @@
 
 ``--tables`` is the folder holding the history, calendar and routes as Parquet; the
 ledgers and outboxes are separate paths because the jobs append to them. Without
-``--as-of`` a batch job runs at the current time. The status text is printed.
+``--as-of`` a batch job runs at the current time. ``--settings`` names a JSON file with the
+deployment's databases, schemas, teams and other rules, ``--work-dir`` a shared checkpoint folder. The status text is printed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import datetime as dt
 
 from runalerts.plans import jobs
 from runalerts.session import build_session
-from runalerts.settings import DEFAULT_SETTINGS, UTC
+from runalerts.settings import DEFAULT_SETTINGS, UTC, load_settings
 from runalerts.sinks.writers import ensure_ledger
 from runalerts import schemas
 from runalerts.sources.readers import Tables
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--ledger", required=True)
         p.add_argument("--outbox", required=True)
         p.add_argument("--as-of")
+        p.add_argument("--settings", help="JSON file with what differs from the sample deployment")
+        p.add_argument("--work-dir", help="shared folder for checkpoints; needed on a cluster unless spark.checkpoint.dir is set")
         if name != "success-notices":
             p.add_argument("--mapping", required=True)
         if name == "stream-failures":
@@ -47,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session()
     tables = Tables(spark, args.tables)
-    settings = DEFAULT_SETTINGS
+    if args.work_dir:
+        spark.sparkContext.setCheckpointDir(args.work_dir)
+    settings = load_settings(args.settings) if args.settings else DEFAULT_SETTINGS
     if args.command == "failure-alerts":
         ensure_ledger(spark, args.ledger, schemas.FAILURE_LEDGER)
         result = jobs.run_failure_alerts(
@@ -61,8 +66,9 @@ def main(argv: list[str] | None = None) -> int:
             spark, tables.task_runs(), tables.calendar_raw(), args.ledger, args.outbox, tables.routes(),
             as_of=_instant(args.as_of) or dt.datetime.now(UTC), settings=settings,
         )
-        for row in result.statuses.where("status IS NOT NULL").toLocalIterator():
-            print(f"{row.root_task_id}: {row.status}")
+        # A few texts, however many graphs there are.
+        for row in result.statuses.where("status IS NOT NULL").groupBy("status").count().orderBy("status").collect():
+            print(f"{row.status}: {row['count']} graphs")
         print(f"notices sent: {result.rows.count()}")
     else:
         ensure_ledger(spark, args.ledger, schemas.FAILURE_LEDGER)

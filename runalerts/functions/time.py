@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 def local_wall_time(instant: Column, tz: str) -> Column:
     """Wall-clock time of an instant in ``tz``, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(None, F.lit(tz), instant)
+    micros = F.unix_micros(F.from_utc_timestamp(instant, tz)).cast("decimal(20,0)")
+    since = F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def local_date(instant: Column, tz: str) -> Column:
@@ -21,7 +23,7 @@ def local_date(instant: Column, tz: str) -> Column:
 
 def utc_date(instant: Column) -> Column:
     """UTC calendar date of an instant, whatever the session zone."""
-    return F.to_date(F.convert_timezone(None, F.lit("UTC"), instant))
+    return local_date(instant, "UTC")
 
 
 def local_day_as_utc(instant: Column, tz: str) -> Column:
@@ -33,10 +35,14 @@ def local_day_as_utc(instant: Column, tz: str) -> Column:
     return F.from_utc_timestamp(instant, tz)
 
 
-def sent_at_text(instant: Column, tz: str, pattern: str, suffix: str = "") -> Column:
-    """Send time text: ``tz`` wall time formatted by ``pattern``, then ``suffix``."""
-    text = F.date_format(local_wall_time(instant, tz), pattern)
-    return F.concat(text, F.lit(suffix)) if suffix else text
+def sent_at_text(instant: Column, tz: str, suffix: str = "") -> Column:
+    """Send time text: ``tz`` wall time to the millisecond, then ``suffix``.
+
+    Built from the wall clock's own text; formatting functions would read the wall clock in
+    the session zone, where some of its times do not exist.
+    """
+    text = local_wall_time(instant, tz).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit(suffix))
 
 
 def parse_calendar_date(text: Column) -> Column:

@@ -78,8 +78,7 @@ def outbox_ledger_reconcile(outbox: DataFrame, ledger: DataFrame, tz: str) -> Da
     ledger_side = ledger.groupBy(
         F.col("task_name"), local_date(F.col("load_time"), tz).alias("send_date")
     ).agg(F.count(F.lit(1)).alias("ledger_rows"))
-    value = msg.parsed_object(F.col("body"))
-    parsed = outbox.where(F.startswith(F.col("file_name"), F.lit("failure/"))).select(value.alias("v"))
+    parsed = msg.with_object(outbox.where(F.startswith(F.col("file_name"), F.lit("failure/")))).select("v")
     texts = parsed.where(msg.is_text(F.col("v"), "taskName") & msg.is_text(F.col("v"), "timestamp"))
     message_side = texts.groupBy(
         msg.text_field(F.col("v"), "taskName").alias("task_name"),

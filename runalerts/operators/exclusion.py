@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.functions.time import local_date
-from runalerts.session import fits_broadcast
+from runalerts.session import fits_broadcast, frozen
 
 
 def _ledger_hits(candidates: DataFrame, ledger_ids: DataFrame, row_limit: int | None) -> DataFrame:
@@ -46,6 +46,9 @@ def exclude_notified_runs(
         if counts["nulls"] > 0:
             return candidates.where(F.lit(False))
     keyed = candidates.where(F.col("query_id").isNotNull())
+    if row_limit is not None:
+        # Counted, matched and returned: three uses of rows that come from a scan of the history.
+        keyed = frozen(keyed)
     hits = _ledger_hits(keyed, ledger_ids, row_limit)
     return keyed.join(hits, "query_id", "left_anti")
 

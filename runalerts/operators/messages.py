@@ -12,16 +12,19 @@ from runalerts.functions.ids import stable_message_id
 from runalerts.functions.text import message_text
 from runalerts.functions.time import sent_at_text
 from runalerts.schemas import FAILURE_MESSAGE_KEYS, SUCCESS_MESSAGE_KEYS
+from runalerts.session import frozen, maybe_broadcast
 from runalerts.settings import Settings
 
+ROUTE_BROADCAST_ROWS = 100_000
+
 
 def route_recipients(rows: DataFrame, routes: DataFrame, team: str = "team") -> DataFrame:
     """``rows`` plus ``emails``: the ordered recipient list of the row's team, else NULL.
 
-    Routes hold one row per team, a table bounded by the number of teams, so it is
-    broadcast into a left join and the rows are never shuffled.
+    Routes hold one row per team. They are counted, and broadcast when they are as few as
+    teams are, so the rows are not shuffled.
     """
-    lists = F.broadcast(routes.select(F.col("team").alias("_route_team"), F.col("emails")))
+    lists = maybe_broadcast(routes.select(F.col("team").alias("_route_team"), F.col("emails")), ROUTE_BROADCAST_ROWS)
     return rows.join(lists, rows[team] == lists["_route_team"], "left").drop("_route_team")
 
 
@@ -44,7 +47,7 @@ def failure_messages(pending: DataFrame, routes: DataFrame, as_of: dt.datetime,
     """
     rules = settings.failure
     routed = route_recipients(pending, routes)
-    sent_at = sent_at_text(F.lit(as_of), settings.tz, settings.sent_at_pattern, rules.place_suffix)
+    sent_at = sent_at_text(F.lit(as_of), settings.tz, rules.place_suffix)
     fields = routed.select(
         "id",
         "emails",
@@ -72,7 +75,7 @@ def success_messages(notices: DataFrame, routes: DataFrame, as_of: dt.datetime,
         F.lit(rules.success_message).alias("successMessage"),
         F.concat(F.col("day"), F.lit(rules.type_suffix)).alias("messageType"),
         F.lit(rules.task_name).alias("taskName"),
-        sent_at_text(F.lit(as_of), settings.tz, settings.sent_at_pattern).alias("timestamp"),
+        sent_at_text(F.lit(as_of), settings.tz).alias("timestamp"),
     )
     return fields.withColumn("payload", msg.success_payload())
 
@@ -85,7 +88,7 @@ PARSED_TEXT_KEYS = [
 
 def parse_payload(outbox: DataFrame) -> DataFrame:
     """Stored messages as typed fields; ``valid`` marks bodies that are one JSON object."""
-    parsed = outbox.select("file_name", msg.message_kind(F.col("file_name")).alias("kind"), msg.parsed_object(F.col("body")).alias("v"))
+    parsed = msg.with_object(outbox).withColumn("kind", msg.message_kind(F.col("file_name")))
     v = F.col("v")
     return parsed.select(
         "file_name",
@@ -115,10 +118,8 @@ def quarantine_reason(kind: F.Column, value: F.Column) -> F.Column:
 
 def outbox_quarantine(outbox: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(well-formed messages, quarantined (file_name, kind, reason))."""
-    kind = msg.message_kind(F.col("file_name"))
-    tagged = outbox.withColumn("kind", kind).withColumn(
-        "reason", quarantine_reason(F.col("kind"), msg.parsed_object(F.col("body")))
-    )
+    parsed = msg.with_object(outbox.withColumn("kind", msg.message_kind(F.col("file_name"))))
+    tagged = frozen(parsed.withColumn("reason", quarantine_reason(F.col("kind"), F.col("v"))).drop("v"))
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     broken = tagged.where(F.col("reason").isNotNull()).select("file_name", "kind", "reason")
     return clean, broken

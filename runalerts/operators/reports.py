@@ -64,6 +64,11 @@ def graph_daily_success_counts(runs: DataFrame, tz: str) -> DataFrame:
     )
 
 
+def without_copies(runs: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` of each distinct history row; a re-delivered copy is not another run."""
+    return runs.select(*cols, F.md5(F.to_json(F.struct(*runs.columns))).alias("_row")).distinct().drop("_row")
+
+
 def run_duration_stats(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per task: finished runs with both times, and minutes from schedule to completion.
 
@@ -72,6 +77,7 @@ def run_duration_stats(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     minutes = (F.unix_micros("completed_time") - F.unix_micros("scheduled_time")) / F.lit(60_000_000.0)
     finished = filter_state(completed(runs), (SUCCEEDED, *FAILURE_STATES)).where(F.col("scheduled_time").isNotNull())
+    finished = without_copies(finished, "name", "completed_time", "scheduled_time")
     return finished.groupBy("name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg(minutes).alias("avg_minutes"),
@@ -93,7 +99,7 @@ def failure_streaks(runs: DataFrame, row_limit: int) -> DataFrame:
     last_ok = finished.where(F.col("state") == F.lit(SUCCEEDED)).groupBy("name").agg(
         F.max("completed_time").alias("last_success")
     )
-    failed = filter_state(finished, FAILURE_STATES).join(frozen_broadcast(last_ok, row_limit), "name", "left")
+    failed = without_copies(filter_state(finished, FAILURE_STATES), "name", "completed_time").join(frozen_broadcast(last_ok, row_limit), "name", "left")
     after = F.col("last_success").isNull() | (F.col("completed_time") > F.col("last_success"))
     return (
         failed.groupBy("name")
@@ -118,7 +124,8 @@ def longest_failure_streaks(runs: DataFrame) -> DataFrame:
     failures before its first success, after its last, and the longest run between.
     The pieces of a task, at most one per partition, are folded in partition order.
     """
-    finished = filter_state(completed(runs), (SUCCEEDED, *FAILURE_STATES)).select(
+    finished = filter_state(completed(runs), (SUCCEEDED, *FAILURE_STATES))
+    finished = without_copies(finished, "name", "completed_time", "query_id", "state").select(
         "name",
         "completed_time",
         "query_id",

@@ -48,8 +48,8 @@ def format_sent_at(spark: SparkSession, tables_dir: str, settings: Settings = DE
     t = F.col("poll_time")
     return polls.select(
         "poll_time",
-        sent_at_text(t, settings.tz, settings.sent_at_pattern, settings.failure.place_suffix).alias("failure_sent_at"),
-        sent_at_text(t, settings.tz, settings.sent_at_pattern).alias("success_sent_at"),
+        sent_at_text(t, settings.tz, settings.failure.place_suffix).alias("failure_sent_at"),
+        sent_at_text(t, settings.tz).alias("success_sent_at"),
     )
 
 

@@ -1,5 +1,5 @@
 -- DuckDB statement of what failure_streaks returns over the tables of one data folder.
-WITH finished AS (SELECT * FROM task_runs WHERE completed_time IS NOT NULL),
+WITH finished AS (SELECT DISTINCT * FROM task_runs WHERE completed_time IS NOT NULL),
 last_ok AS (SELECT name, max(completed_time) AS last_success FROM finished WHERE state = 'SUCCEEDED' GROUP BY name),
 failed AS (
     SELECT f.name, f.completed_time, l.last_success,

@@ -1,7 +1,7 @@
 -- DuckDB statement of what longest_failure_streaks returns over the tables of one data folder.
 WITH f AS (
     SELECT name, completed_time, query_id, state, CASE WHEN state <> 'SUCCEEDED' THEN 1 ELSE 0 END AS fail
-    FROM task_runs
+    FROM (SELECT DISTINCT * FROM task_runs)
     WHERE completed_time IS NOT NULL
       AND state IN ('SUCCEEDED', 'FAILED', 'FAILED_AND_AUTO_SUSPENDED', 'CANCELLED', 'SKIPPED')
 ),

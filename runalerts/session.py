@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -32,8 +33,8 @@ def build_session(master: str | None = None, app_name: str = "runalerts", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test run) is a fresh local folder made and
-    registered, so ``DataFrame.checkpoint`` works everywhere.
+    A session that runs on this machine alone gets a fresh local folder when it names none. On a
+    cluster other machines could not read that, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="runalerts-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -10,7 +10,8 @@ the settings configure none (``Settings(..., failure_as_of=None)``).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+import json
+from dataclasses import dataclass, field, fields, replace
 
 UTC = dt.timezone.utc
 
@@ -59,7 +60,6 @@ class Settings:
     failure: FailureRules
     completion: CompletionRules
     tz: str = "America/Los_Angeles"
-    sent_at_pattern: str = "yyyy-MM-dd HH:mm:ss.SSS"
     # Instants used when a job is replayed without an explicit as_of.
     failure_as_of: dt.datetime | None = None
     completion_as_of: dt.datetime | None = None
@@ -80,6 +80,36 @@ class Settings:
         )
 
 
+def load_settings(path: str, base: Settings | None = None) -> Settings:
+    """Settings of a deployment from a JSON file that names what differs from ``base``.
+
+    The keys are those of ``Settings``, with objects for ``failure`` and ``completion``; lists become
+    tuples, and instants and dates are ISO texts. Replay instants of the sample deployment do not
+    carry over. An unknown key is an error.
+    """
+
+    def read(known: object, given: dict) -> dict:
+        unknown = set(given) - {f.name for f in fields(known)}
+        if unknown:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+        return {k: tuple(v) if isinstance(v, list) else v for k, v in given.items()}
+
+    base = base or replace(DEFAULT_SETTINGS, failure_as_of=None, completion_as_of=None, stream_since=None)
+    with open(path) as source:
+        given = read(base, json.load(source))
+    for part in ("failure", "completion"):
+        if part in given:
+            given[part] = replace(getattr(base, part), **read(getattr(base, part), given[part]))
+    for name in ("failure_as_of", "completion_as_of", "stream_since"):
+        if given.get(name):
+            value = dt.datetime.fromisoformat(given[name])
+            given[name] = value if value.tzinfo else value.replace(tzinfo=UTC)
+    for name in ("backfill_start", "backfill_end"):
+        if given.get(name):
+            given[name] = dt.date.fromisoformat(given[name])
+    return replace(base, **given)
+
+
 def resolve_as_of(as_of: dt.datetime | None, default: dt.datetime | None) -> dt.datetime:
     """The run instant: the argument, else the configured replay instant, else now (UTC)."""
     chosen = as_of or default or dt.datetime.now(UTC)

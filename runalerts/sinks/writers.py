@@ -97,11 +97,11 @@ def write_history(runs: DataFrame, path: str) -> None:
     Rows are range-partitioned on completion time, so a busy day is split over several
     tasks instead of landing in one, each task writes a contiguous time range (one or
     two date folders), and row-group statistics within the files prune further. Rows
-    without a completion time go to the NULL-date partition.
+    without a completion time go to the NULL-date partition; their schedule and id spread them.
     """
     dated = runs.select(*schemas.HISTORY_COLUMNS).withColumn(schemas.HISTORY_PARTITION, utc_date(F.col("completed_time")))
     (
-        dated.repartitionByRange(F.col("completed_time"))
+        dated.repartitionByRange("completed_time", "scheduled_time", "query_id")
         .sortWithinPartitions("completed_time")
         .write.mode("errorifexists")
         .partitionBy(schemas.HISTORY_PARTITION)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from runalerts import schemas
+from runalerts.session import maybe_broadcast
 from runalerts.functions.time import parse_calendar_date
 
 
@@ -40,15 +41,18 @@ def read_task_history(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.TASK_HISTORY)
 
 
-def scan_graph_history(history: DataFrame, roots: list[str] | tuple[str, ...] | DataFrame) -> DataFrame:
+def scan_graph_history(
+    history: DataFrame, roots: list[str] | tuple[str, ...] | DataFrame, row_limit: int = 100_000
+) -> DataFrame:
     """Runs of the chosen task graphs, with the columns the completion job uses.
 
     ``roots`` is a short literal list (pushed into the scan as an IN filter) or a
-    DataFrame of root ids, which is deduplicated and joined by a left semi join.
+    DataFrame of root ids, which is deduplicated and joined by a left semi join; up to
+    ``row_limit`` roots are broadcast, so the history is not shuffled on its hottest key.
     """
     if isinstance(roots, DataFrame):
         wanted = roots.select(F.col("root_task_id")).where(F.col("root_task_id").isNotNull()).distinct()
-        picked = history.join(wanted, "root_task_id", "left_semi")
+        picked = history.join(maybe_broadcast(wanted, row_limit), "root_task_id", "left_semi")
     else:
         picked = history.where(F.col("root_task_id").isin(*roots))
     return picked.select(*schemas.GRAPH_HISTORY_COLUMNS)

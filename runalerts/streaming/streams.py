@@ -2,7 +2,7 @@
 
 Each stream keeps its durable state in tables, not in executor memory: the failure
 stream in the failure ledger, the completion stream in the success ledger (next to a
-watermarked window count), the dedupe stream in its own output table. A micro-batch
+count per graph and day), the dedupe stream in its own output table. A micro-batch
 re-run after a crash therefore skips what its first attempt already committed, and a
 restart from the checkpoint neither skips nor repeats committed batches.
 """
@@ -76,7 +76,8 @@ def stream_failure_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         as_of = dt.datetime.now(UTC)
-        runs = failure_scope(batch, settings.failure)
+        # Copies within the batch go before the mapping join, which may rightly give a run several rows.
+        runs = failure_scope(batch, settings.failure).dropDuplicates(schemas.HISTORY_COLUMNS)
         if since is not None:
             runs = filter_since(runs, since)
         mapping = team_mapping(read_mapping(spark, mapping_path), settings.failure)
@@ -102,15 +103,15 @@ def stream_success_notices(
     routes: DataFrame,
     checkpoint: str,
     settings: Settings = DEFAULT_SETTINGS,
-    lateness: str = "2 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running per-graph, per-local-day success counts; notify when a count is seen at the expected value.
 
     Counts are one-day tumbling windows over the local wall clock (shifted so UTC
-    windows align with local midnights), kept in the state store under a watermark and
-    emitted in update mode. Like a poll, a micro-batch that jumps past the expected
+    windows align with local midnights), kept in the state store and emitted in update
+    mode. There is no watermark, so a success counts however late it arrives; the state is
+    one row per graph and day. Like a poll, a micro-batch that jumps past the expected
     value never shows it; the success ledger makes each (graph, day) notify once.
     """
     rules = settings.completion
@@ -140,7 +141,6 @@ def stream_success_notices(
     counts = (
         runs.where(F.col("completed_time").isNotNull())
         .withColumn("local_clock", local_day_as_utc(F.col("completed_time"), settings.tz))
-        .withWatermark("local_clock", lateness)
         .groupBy(F.window("local_clock", "1 day"), "root_task_id")
         .agg(F.count(F.lit(1)).alias("count_task"), F.max("completed_time").alias("completed_time"))
     )
@@ -238,7 +238,7 @@ def stream_dedupe_task_history(
         # Contiguous time ranges per task: about one file per task and date, and a busy
         # date is still split over several tasks.
         (
-            new.repartitionByRange(F.col("completed_time"))
+            new.repartitionByRange("completed_time", "scheduled_time", "query_id")
             .sortWithinPartitions("completed_time")
             .write.mode("append")
             .partitionBy(DEDUPE_PARTITION)

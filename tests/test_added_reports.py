@@ -58,7 +58,7 @@ def test_stale_open_runs(spark):
 
 def _brute_streaks(rows):
     by_task = {}
-    for r in rows:
+    for r in set(rows):  # a re-delivered copy is not another run
         if r[9] is None or r[5] not in ("SUCCEEDED", "FAILED", "FAILED_AND_AUTO_SUSPENDED", "CANCELLED", "SKIPPED"):
             continue
         by_task.setdefault(r[1], []).append((r[9], r[0] is None, r[0] or "", r[5]))
@@ -98,3 +98,18 @@ def test_longest_failure_streaks_match_brute_force(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == _brute_streaks(rows)
     assert got["ALLFAIL"][2] == got["ALLFAIL"][1] == got["ALLFAIL"][3]
+
+
+def test_copies_are_not_further_failures_or_runs(spark):
+    rows = [run("q1", "T", "SUCCEEDED", "2024-01-01 10:00:00"), *[run("q2", "T", "FAILED", "2024-01-01 11:00:00")] * 3]
+    df = history(spark, rows)
+    assert [r.current_streak for r in failure_streaks(df, 100).collect()] == [1]
+    assert [r.runs for r in run_duration_stats(df).collect()] == [2]
+
+
+def test_estimated_failing_tasks_are_close_to_the_exact_number(spark):
+    from runalerts.operators.reports import approx_distinct_failed_tasks
+
+    rows = [run(f"q{i}", f"T{i % 700}", "FAILED", "2024-01-02 18:00:00") for i in range(1500)]
+    (row,) = approx_distinct_failed_tasks(history(spark, rows), "America/Los_Angeles").collect()
+    assert abs(row.distinct_failed_tasks - 700) <= 35

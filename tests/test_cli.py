@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from runalerts.__main__ import main
-from runalerts.sources.readers import scan_failure_ledger
+from runalerts.session import shared_dir
+from runalerts.settings import DEFAULT_SETTINGS, load_settings
+from runalerts.sources.readers import scan_failure_ledger, scan_graph_history
 from tests.builders import history, mapping, routes, run, weekday_calendar
 
 
@@ -25,3 +31,30 @@ def test_failure_alerts_command(spark, workdir, capsys):
     assert [r.query_id for r in scan_failure_ledger(spark, f"{workdir}/ledger").collect()] == ["q1"]
     assert main(args) == 0
     assert capsys.readouterr().out.strip().endswith("Total Task Failed : 0")
+
+
+def test_settings_file_replaces_the_sample_deployment(tmp_path):
+    path = tmp_path / "settings.json"
+    path.write_text('{"failure": {"databases": ["MADE_UP_DB"]}, "tz": "Europe/Berlin", "completion_as_of": "2024-01-01T00:00:00"}')
+    settings = load_settings(str(path))
+    assert settings.failure.databases == ("MADE_UP_DB",) and settings.failure.schemas == DEFAULT_SETTINGS.failure.schemas
+    assert settings.tz == "Europe/Berlin" and settings.failure_as_of is None and settings.completion_as_of.tzinfo
+    path.write_text('{"failures": {}}')
+    with pytest.raises(ValueError, match="unknown settings: failures"):
+        load_settings(str(path))
+
+
+def test_cluster_without_a_shared_folder_is_an_error():
+    session = SimpleNamespace(
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, master="spark://made-up-host:7077"),
+        conf=SimpleNamespace(get=lambda name, default=None: default),
+    )
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
+
+
+def test_graph_history_is_not_shuffled(spark):
+    runs = history(spark, [run("q1", "T", "SUCCEEDED", "2024-01-01 10:00:00", root="R")])
+    picked = scan_graph_history(runs, spark.createDataFrame([("R",), ("R",)], "root_task_id string"))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(root_task_id" not in plan.split("BroadcastExchange")[0]

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
 from runalerts.functions.ids import stable_message_id
 from runalerts.functions.text import loose_key, message_text, procedure_name, strip_quotes, task_key, team_of
-from runalerts.functions.time import day_bounds, local_date, sent_at_text
+from runalerts.functions.messages import with_object
+from runalerts.functions.time import day_bounds, local_date, sent_at_text, utc_date
 from tests.builders import ts
 
 
@@ -83,7 +85,7 @@ def test_day_bounds_follow_local_midnight():
 
 
 def test_sent_at_text(spark):
-    f = lambda c: sent_at_text(c, "America/Los_Angeles", "yyyy-MM-dd HH:mm:ss.SSS", " Los Angeles, USA")
+    f = lambda c: sent_at_text(c, "America/Los_Angeles", " Los Angeles, USA")
     got = _one_column(spark, [ts("2024-12-05 07:00:00"), ts("2024-07-01 00:00:00.5")], f, "timestamp")
     assert got == ["2024-12-04 23:00:00.000 Los Angeles, USA", "2024-06-30 17:00:00.500 Los Angeles, USA"]
 
@@ -113,3 +115,27 @@ def test_malformed_calendar_date_fails_the_read(spark):
                 _one_column(spark, ["2024-03-01", "2024-13-45"], parse_calendar_date)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_wall_times_hour_by_hour_in_other_session_zones(spark):
+    tz = ZoneInfo("America/Los_Angeles")
+    instants = [ts(day) + dt.timedelta(minutes=30 * i) for day in
+                ("2024-03-09 12:00:00", "2024-03-30 12:00:00", "2024-10-26 12:00:00", "2024-11-02 12:00:00") for i in range(72)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["America/Chicago", "Europe/Berlin"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert _one_column(spark, instants, lambda c: local_date(c, tz.key), "timestamp") == [i.astimezone(tz).date() for i in instants]
+            assert _one_column(spark, instants, utc_date, "timestamp") == [i.date() for i in instants]
+            texts = [i.astimezone(tz).strftime("%Y-%m-%d %H:%M:%S.000") for i in instants]
+            assert _one_column(spark, instants, lambda c: sent_at_text(c, tz.key), "timestamp") == texts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_only_one_json_object_counts_as_a_message(spark):
+    good = ['{"a":1}', '{"a":1}\n', ' {"a":{"b":[1]}} ', "{}"]
+    bad = ['{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1} junk}', '{"a":1}]', "[1]", "1", "", '{"a":', '{"a":1}],[{"b":1}', None]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    valid = {r.body: r.ok for r in with_object(rows).select("body", F.col("v").isNotNull().alias("ok")).collect()}
+    assert valid == {**{b: True for b in good}, **{b: False for b in bad}}

@@ -31,7 +31,7 @@ def test_failure_stream_reports_each_failure_once(spark, workdir):
     ledger = f"{workdir}/ledger"
     failure_ledger(spark, ["old"]).write.parquet(ledger)
     q1 = run("q1", "TSK_A", "FAILED", "2024-01-15 20:00:00")
-    _drop(spark, [q1, run("q2", "TSK_U", "FAILED", "2024-01-15 20:00:00"), run("s1", "TSK_A", "SUCCEEDED", "2024-01-15 20:00:00"),
+    _drop(spark, [q1, q1, q1, run("q2", "TSK_U", "FAILED", "2024-01-15 20:00:00"), run("s1", "TSK_A", "SUCCEEDED", "2024-01-15 20:00:00"),
                   run("old", "TSK_A", "FAILED", "2024-01-14 20:00:00")], src, "part1")
     # A re-delivered copy, a late failure (after the day's last poll) and a NULL id.
     _drop(spark, [q1, run("q3", "TSK_B", "CANCELLED", "2024-01-16 07:30:00"), run(None, "TSK_A", "SKIPPED", "2024-01-16 01:00:00"),
@@ -101,15 +101,15 @@ def test_success_stream_notifies_when_count_reaches_expected(spark, workdir):
     assert scan_success_ledger(spark, ledger).count() == 1
 
 
-def test_success_stream_counts_late_rows_within_the_watermark(spark, workdir):
+def test_success_stream_counts_rows_however_late(spark, workdir):
     src = f"{workdir}/history"
     ledger = f"{workdir}/ledger"
     spark.createDataFrame([], schemas.SUCCESS_LEDGER).write.parquet(ledger)
     day = dt.datetime(2024, 1, 3, 18, 0, tzinfo=dt.timezone.utc)  # working day 2 of January 2024
     rows = [run(f"r{i}", f"T{i}", "SUCCEEDED", day + dt.timedelta(minutes=i), root="ROOT_L") for i in range(8)]
-    later = run("x1", "T0", "SUCCEEDED", day + dt.timedelta(hours=20), root="ROOT_M")
+    later = run("x1", "T0", "SUCCEEDED", day + dt.timedelta(days=7), root="ROOT_M")
     _drop(spark, rows[:6] + [later], src, "part1")
-    _drop(spark, rows[6:], src, "part2")  # arrive after a row of the next local day
+    _drop(spark, rows[6:], src, "part2")  # arrive after a row that completed a week later
 
     def go():
         stream_success_notices(
