@@ -73,7 +73,7 @@ def pieces(documents: DataFrame, definition: str, size: int = SIZE, separator: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for texts in slices(batch.column("text"), 8 << 20):
+            for texts in slices(batch.column("text")):
                 ids, bounds = encode(texts, definition)
                 out = []
                 for i in range(len(texts)):
