@@ -37,6 +37,7 @@ MATCH = 50
 GRAM = 16
 BUCKET_BYTES = 6 << 20
 LEAST_BUCKETS = 64
+BLOCK_BYTES = 1 << 20
 BATCH = 1 << 18
 LAST = np.iinfo(np.int64).max
 SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -234,7 +235,7 @@ def find_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id",
         """Several documents a row, named by their content."""
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(text)):
+            for texts in slices(batch.column(text), BLOCK_BYTES):
                 part = batch.slice(at, len(texts))
                 ids = part.column(key).cast(pa.int64()).fill_null(LAST).to_numpy()
                 name = mix(np.array([mix(texts.hashes(texts.bounds[:-1], texts.bounds[1:]) + ids.view(np.uint64)).sum()]))
