@@ -50,7 +50,7 @@ def _closest(file: pd.DataFrame, queries: pd.DataFrame, pivots: int, k: int) ->
     places = np.full((pivots, len(file)), orders.shape[1], np.int8)
     places[orders, np.arange(len(file))[:, None]] = np.arange(orders.shape[1], dtype=np.int8)
     rows, found = np.arange(len(file)), []
-    for own, order, vector in zip(queries.query_id, queries["order"], queries.embedding):
+    for own, order, vector in zip(queries.query_id, queries["order"], queries.vector):
         own_places = np.arange(len(order), dtype=np.int8)[:, None]
         footrule = np.abs(places[order] - own_places).sum(axis=0, dtype=np.int64) * len(file) + rows
         best = np.argpartition(footrule, RANKED)[: RANKED + 1] if len(file) > RANKED + 1 else rows
@@ -100,8 +100,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     parts = posted.groupBy("pivot").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     parts = F.broadcast(parts)  # one row per pivot
     files = posted.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    asked = _usable(queries.select("vec_id", "embedding")).distinct().where(fits).withColumnRenamed("vec_id", "query_id")
-    asked = asked.withColumn("order", F.arrow_udf(of_query, "array<int>")("embedding")).withColumn("pivot", F.explode(F.slice("order", 1, OPENED)))
+    asked = _usable(queries.select("vec_id", "embedding")).distinct().where(fits)
+    # New names: both sides of the grouping below may come from one table.
+    asked = asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
+    asked = asked.withColumn("order", F.arrow_udf(of_query, "array<int>")("vector")).withColumn("pivot", F.explode(F.slice("order", 1, OPENED)))
     asked = asked.join(parts.toDF("pivot", "parts"), "pivot").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = files.drop("parts").groupBy("pivot", "part").cogroup(asked.drop("parts").groupBy("pivot", "part"))
     found = met.applyInPandas(

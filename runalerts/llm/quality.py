@@ -26,6 +26,7 @@ from runalerts.session import maybe_broadcast
 BUCKETS = 1 << 16
 NGRAM_BYTES = 3
 THRESHOLD = -0.25
+PRIOR = 5.0
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
@@ -72,12 +73,13 @@ def ngram_counts(texts: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log ratio of the smoothed multinomials for each bucket; 0 everywhere without trusted counts."""
-    if not trusted.sum():
-        return np.zeros(BUCKETS)
-    # Half a count each, so that a bucket that neither has seen often says little.
-    p, q = trusted + 0.5, raw + 0.5
-    return np.log(p / p.sum()) - np.log(q / q.sum())
+    """Log ratio of the two multinomials for each bucket; 0 everywhere without trusted counts.
+
+    The trusted count is held against the one that the corpus lets expect. Both get ``PRIOR``
+    occurrences, so an n-gram that is merely too rare for the trusted texts says little.
+    """
+    expected = raw * (trusted.sum() / max(raw.sum(), 1))
+    return np.log((trusted + PRIOR) / (expected + PRIOR))
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> np.ndarray:
