@@ -31,6 +31,7 @@ from runalerts.session import frozen
 SIZE = 1024
 SEPARATOR = 2
 RANK_ROWS = 100_000
+TOGETHER = 2000
 
 
 @lru_cache(maxsize=2)
@@ -61,8 +62,11 @@ def encode(texts: Texts, definition: str) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, known = _tokenizer(definition)
 
     def encoded(new: list[bytes]) -> list[np.ndarray]:
-        found = tokenizer.encode_batch_fast([unit.decode() for unit in new], add_special_tokens=False)
-        return [np.array(one.ids, np.uint32) for one in found]
+        out: list[np.ndarray] = []
+        for low in range(0, len(new), TOGETHER):  # the tokenizer's own results are large
+            part = [unit.decode() for unit in new[low : low + TOGETHER]]
+            out += [np.array(one.ids, np.uint32) for one in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return out
 
     return encode_units(texts, _units(texts), known, encoded)
 

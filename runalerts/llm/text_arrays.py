@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
-CACHED_UNITS = 400_000
+CACHED_UNITS = 150_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
