@@ -35,7 +35,7 @@ from runalerts.llm.text_arrays import Texts, mix, slices
 
 MATCH = 50
 GRAM = 16
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 3 << 20
 LEAST_BUCKETS = 64
 BLOCK_BYTES = 1 << 20
 BATCH = 1 << 18
