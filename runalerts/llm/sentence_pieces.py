@@ -133,8 +133,14 @@ def decode(ids: Column, chunk: Column, model: bytes) -> Column:
 
     def decoded(ids: pa.Array, chunk: pa.Array) -> pa.Array:
         text, out = load(model).text, []
+        sizes, joined = np.array([len(t) for t in text]), np.frombuffer(b"".join(text), np.uint8)
+        begins = np.cumsum(sizes) - sizes
         for own, number in zip(ids.to_pylist(), chunk.to_pylist()):
-            body = b"".join([text[i] for i in np.frombuffer(own or b"", "<u4").tolist()])
+            pieces = np.frombuffer(own or b"", "<u4")
+            counts = sizes[pieces]
+            ends = np.cumsum(counts)
+            take = np.arange(counts.sum()) + np.repeat(begins[pieces] - (ends - counts), counts)
+            body = joined[take].tobytes()
             out.append((body[1:] if number == 0 and body[:1] == b" " else body).decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
