@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from runalerts.llm.text_arrays import SPACES, Texts, encode_units, slices
+from runalerts.llm.text_arrays import SPACES, Encoded, Texts, encode_units, slices
 from runalerts.session import frozen
 
 SIZE = 1024
@@ -35,8 +35,8 @@ TOGETHER = 2000
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[bytes, np.ndarray]]:
-    return Tokenizer.from_str(definition), {}
+def _tokenizer(definition: str) -> tuple[Tokenizer, Encoded]:
+    return Tokenizer.from_str(definition), Encoded()
 
 
 def _units(texts: Texts) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from runalerts.llm.text_arrays import Texts, slices
+from runalerts.llm.text_arrays import Encoded, Texts, slices
 
 SPACE = "▁"
 UNKNOWN = -1
@@ -40,17 +40,22 @@ class Pieces:
                 self.scores[piece] = processor.get_score(i), i
                 self.text.append(piece.replace(SPACE, " ").encode())
         self.longest = max(map(len, self.scores))
+        # Every end of a piece, with the score and id of those that are pieces themselves.
+        self.endings = {piece[i:]: self.scores.get(piece[i:]) for piece in self.scores for i in range(len(piece))}
         self.missing = min(score for score, _ in self.scores.values()) - 10
-        self.known: dict[bytes, np.ndarray] = {}
-        self.counts: dict[bytes, np.ndarray] = {}
+        self.known, self.counts = Encoded(), Encoded()
 
     def _extend(self, word: str, best: list[float], back: list[tuple[int, int]], counts: list[int]) -> None:
         """Carry the forward scores on to the end of ``word``."""
+        endings = self.endings
         for end in range(len(best), len(word) + 1):
             top, start, piece = best[end - 1] + self.missing, end - 1, UNKNOWN
-            for at in range(max(0, end - self.longest), end):
-                found = self.scores.get(word[at:end])
-                if found and best[at] + found[0] > top:
+            for at in range(end - 1, -1, -1):
+                part = word[at:end]
+                if part not in endings:
+                    break
+                found = endings[part]
+                if found and best[at] + found[0] >= top:
                     top, start, piece = best[at] + found[0], at, found[1]
             best.append(top)
             back.append((start, piece))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
-CACHED_UNITS = 150_000
+CACHED_UNITS = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -104,10 +104,37 @@ def ngrams(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np
     return mix(total[at]), at
 
 
+class Encoded:
+    """Ids of units that were encoded before, as arrays: by the sorted hashes of the units' bytes."""
+
+    def __init__(self) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes that are not known yet."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[at] != hashes)
+
+    def add(self, hashes: np.ndarray, ids: list[np.ndarray]) -> None:
+        """Keep the ids of new units; ``hashes`` are sorted."""
+        sizes = np.array([len(i) for i in ids], np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, *ids]).astype(np.uint32, copy=False)
+
+
 def encode_units(
     texts: Texts,
     starts: np.ndarray,
-    known: dict[bytes, np.ndarray],
+    known: Encoded,
     encode: Callable[[list[bytes]], list[np.ndarray]],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts that fall apart into units at ``starts``: all ids end to end, and where each text's ids start.
@@ -117,17 +144,16 @@ def encode_units(
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
     ends = np.append(starts[1:], len(texts.data))
-    _, first, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-    body = texts.data.tobytes()
-    units = [body[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    if len(known) > CACHED_UNITS:
+    hashes, first, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+    if len(known.hashes) > CACHED_UNITS:
         known.clear()
-    new = [unit for unit in units if unit not in known]
-    known.update(zip(new, encode(new)))
-    ids = [known[unit] for unit in units]
-    sizes = np.array([len(i) for i in ids])
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes[which]
+    new = known.missing(hashes)
+    if len(new):
+        body = texts.data.tobytes()
+        units = [body[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+        known.add(hashes[new], encode(units))
+    at = np.searchsorted(known.hashes, hashes)[which]
+    counts = known.sizes[at]
     total = np.cumsum(counts)
-    take = np.arange(total[-1]) + np.repeat(begins[which] - (total - counts), counts)
-    return np.concatenate(ids)[take], np.concatenate(([0], total))[np.searchsorted(starts, texts.bounds)]
+    take = np.arange(total[-1]) + np.repeat(known.begins[at] - (total - counts), counts)
+    return known.ids[take], np.concatenate(([0], total))[np.searchsorted(starts, texts.bounds)]
