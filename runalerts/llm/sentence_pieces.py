@@ -91,11 +91,12 @@ def encode(documents: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     giant = F.length("text") >= chunk
 
     def whole(column: pa.Array) -> pa.Array:
-        out: list[bytes] = []
+        parts = [pa.array([], pa.binary())]
         for texts in prefixed(column):
             ids, bounds = _encode(texts, load(model))
-            out += [ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        return pa.array(out, pa.binary())
+            buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+            parts.append(pa.Array.from_buffers(pa.binary(), len(texts), buffers))
+        return pa.concat_arrays(parts)
 
     small = documents.where(~giant).select("doc_id", F.lit(0).alias("chunk"), F.arrow_udf(whole, "binary")("text").alias("ids"))
     reach = load(model).longest
@@ -135,8 +136,8 @@ def decode(ids: Column, chunk: Column, model: bytes) -> Column:
         text, out = load(model).text, []
         sizes, joined = np.array([len(t) for t in text]), np.frombuffer(b"".join(text), np.uint8)
         begins = np.cumsum(sizes) - sizes
-        for own, number in zip(ids.to_pylist(), chunk.to_pylist()):
-            pieces = np.frombuffer(own or b"", "<u4")
+        for own, number in zip(ids.fill_null(b""), chunk.to_pylist()):  # views of the ids, not copies
+            pieces = np.frombuffer(own.as_buffer(), "<u4")
             counts = sizes[pieces]
             ends = np.cumsum(counts)
             take = np.arange(counts.sum()) + np.repeat(begins[pieces] - (ends - counts), counts)
