@@ -156,13 +156,13 @@ def similar(
     texts = documents.withColumn("text_hash", F.xxhash64("text")).alias("d")
     side = maybe_broadcast(heads, BROADCAST_ROWS).alias("h")
     same = (F.col("d.text_hash") == F.col("h.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
-    sets = texts.join(side, same).select("h.print", "component", "copies", "blocks", "text")
+    sets = texts.join(side, same).select("h.print", "component", "copies", "blocks", grams("text").alias("grams"))
     sets = sets.withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     met = sets.select(
-        "print", "component", "copies", "block", F.least("block", "other").alias("first_block"),
-        F.greatest("block", "other").alias("second_block"), grams("text").alias("grams"),
+        "print", "component", "copies", "block", "grams",
+        F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block"),
     )
     compared = frozen(
         met.groupBy("component", "first_block", "second_block").applyInPandas(
