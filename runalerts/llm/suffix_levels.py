@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,8 +225,13 @@ def _replies(table: pa.Table, kind: int, bits: list[np.ndarray]) -> pa.Table:
     return pa.table(columns, ["block", "bucket", "kind", "bits"])
 
 
-def find_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", removed: str = "removed") -> DataFrame:
-    """The documents with their columns and one more, ``removed``: the byte ranges that an earlier document holds."""
+def find_repeats(
+    documents: DataFrame, text: str = "text", key: str = "doc_id", removed: str = "removed", cut: bool = False
+) -> DataFrame:
+    """The documents with their columns and one more, ``removed``: the byte ranges that an earlier document holds.
+
+    With ``cut``, the texts come without these ranges.
+    """
     schema = documents.schema
     size = documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
@@ -249,7 +254,7 @@ def find_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id",
         return Block(next(slices(rows.field(text), 1 << 62)), ids, buckets)
 
     def announce(batches):
-        for batch in batches:
+        for batch in pack(batches):
             for i, name in enumerate(batch.column("block").to_pylist()):
                 found = opened(batch.column("rows")[i].values).announce()
                 columns = [pa.array([name] * len(found), pa.int64()), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())]
@@ -275,13 +280,16 @@ def find_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id",
             spans = pa.StructArray.from_arrays([pa.array(starts - block.texts.bounds[owner]), pa.array(ends - block.texts.bounds[owner])], ["start", "end"])
             bounds = np.searchsorted(owner, np.arange(len(block.texts) + 1)).astype(np.int32)
             columns = [*rows.values.flatten(), pa.ListArray.from_arrays(pa.array(bounds), spans)]
+            if cut:
+                at = schema.names.index(text)
+                columns[at] = _kept_text(columns[at], columns[-1])
             out.append(pa.table(columns, [*schema.names, removed]))
         return pa.concat_tables(out)
 
     packed = T.StructType([T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(schema))])
     blocks = documents.mapInArrow(pack, packed)
     reply = "block long, bucket long, kind int, bits binary"
-    announced = blocks.mapInArrow(announce, "block long, bucket long, low binary")
+    announced = documents.mapInArrow(announce, "block long, bucket long, low binary")
     shared = announced.groupBy("bucket").applyInArrow(_find_shared, reply)
     asked = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         ask, "block long, bucket long, ids binary, lengths binary, text binary"
@@ -304,12 +312,11 @@ def kept_bytes(text: bytes, removed: list[dict] | None) -> bytes:
 def _kept_text(text: pa.Array, removed: pa.Array) -> pa.Array:
     """The remaining text; characters that a range cuts are left out, NULL stays NULL."""
     rows = zip(text.cast(pa.binary()).to_pylist(), removed.to_pylist())
-    return pa.array([None if t is None else kept_bytes(t, r).decode("utf-8", "ignore") for t, r in rows], pa.string())
+    kept = [kept_bytes(t, r).decode("utf-8", "ignore").encode() if t and r else t for t, r in rows]
+    return pa.array(kept, pa.binary()).view(pa.string())
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents with the passages removed that an earlier document holds; all rows and columns stay."""
     mark = "removed" + "_" * max(len(c) for c in documents.columns)
-    found = find_repeats(documents, removed=mark)
-    text: Column = F.arrow_udf(_kept_text, "string")("text", mark)
-    return found.withColumn("text", F.when(F.size(mark) > 0, text).otherwise(F.col("text"))).drop(mark)
+    return find_repeats(documents, removed=mark, cut=True).drop(mark)
