@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +16,17 @@ from runalerts.llm import toxicity as toxic_voters
 from runalerts.llm.jaccard import similar
 from runalerts.llm.packing import pack
 from runalerts.llm.permutation_index import nearest
-from runalerts.llm.sentence_pieces import decode, encode
+from runalerts.llm.sentence_pieces import decode_ids, encode, without_front
 from runalerts.llm.suffix_levels import find_repeats, kept_bytes
 from runalerts.llm.tag_paths import extract
+from runalerts.llm.text_arrays import small_batches
 from runalerts.llm.token_counts import token_count
 from runalerts.llm.warc import read_archive, write_archive
 from runalerts.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -96,9 +99,15 @@ def read_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and a digest of the text that they decode to; a giant document has a row per chunk."""
     model = read_pieces()
-    encoded = encode(_table(spark, folder, "documents"), model)
-    back = F.md5(decode(F.col("ids"), F.col("chunk"), model))
-    return encoded.select("doc_id", "chunk", (F.length("ids") / 4).cast("long").alias("n_tokens"), back.alias("text_md5"))
+
+    @F.arrow_udf("struct<n_tokens:bigint,text:string>")
+    def decoded(ids: pa.Array) -> pa.Array:
+        # With the ids as its only argument, Spark runs this in the Python worker that encodes.
+        sizes = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+        return pa.StructArray.from_arrays([sizes, decode_ids(ids, model)], ["n_tokens", "text"])
+
+    rows = encode(_table(spark, folder, "documents"), model).select("doc_id", "chunk", decoded("ids").alias("d"))
+    return rows.select("doc_id", "chunk", "d.n_tokens", F.md5(without_front(F.col("d.text"), F.col("chunk"))).alias("text_md5"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

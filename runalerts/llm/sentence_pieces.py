@@ -129,20 +129,29 @@ def encode(documents: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     return small.union(cuts.join(states, ["name", "chunk"]).select("doc_id", "chunk", traced.alias("ids")))
 
 
+def decode_ids(ids: pa.Array, model: bytes) -> pa.Array:
+    """The text that each row of ids stands for, with the space that encoding put in front."""
+    text, out = load(model).text, []
+    sizes, joined = np.array([len(t) for t in text]), np.frombuffer(b"".join(text), np.uint8)
+    begins = np.cumsum(sizes) - sizes
+    for own in ids.fill_null(b""):  # views of the ids, not copies
+        pieces = np.frombuffer(own.as_buffer(), "<u4")
+        counts = sizes[pieces]
+        ends = np.cumsum(counts)
+        take = np.arange(counts.sum()) + np.repeat(begins[pieces] - (ends - counts), counts)
+        out.append(joined[take].tobytes().decode("utf-8", "replace"))
+    return pa.array(out, pa.string())
+
+
+def without_front(text: Column, chunk: Column) -> Column:
+    """Decoded text as it was: the first chunk of a document loses the space that encoding put in front."""
+    return F.when(chunk == 0, F.regexp_replace(text, "^ ", "")).otherwise(text)
+
+
 def decode(ids: Column, chunk: Column, model: bytes) -> Column:
-    """The text that ids stand for; the first chunk of a document loses the space that encoding put in front."""
-
-    def decoded(ids: pa.Array, chunk: pa.Array) -> pa.Array:
-        text, out = load(model).text, []
-        sizes, joined = np.array([len(t) for t in text]), np.frombuffer(b"".join(text), np.uint8)
-        begins = np.cumsum(sizes) - sizes
-        for own, number in zip(ids.fill_null(b""), chunk.to_pylist()):  # views of the ids, not copies
-            pieces = np.frombuffer(own.as_buffer(), "<u4")
-            counts = sizes[pieces]
-            ends = np.cumsum(counts)
-            take = np.arange(counts.sum()) + np.repeat(begins[pieces] - (ends - counts), counts)
-            body = joined[take].tobytes()
-            out.append((body[1:] if number == 0 and body[:1] == b" " else body).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
-
-    return F.arrow_udf(decoded, "string")(ids, chunk)
+    """The text that ids stand for, as a column."""
+
+    def decoded(ids: pa.Array) -> pa.Array:
+        return decode_ids(ids, model)
+
+    return without_front(F.arrow_udf(decoded, "string")(ids), chunk)

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = "4m"
 CACHED_UNITS = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -21,6 +23,16 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    Spark's default of 64 MB is held several times over, by the executor and by each Python worker.
+    """
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size, None) is None:
+        spark.conf.set(size, BATCH_BYTES)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that close inputs give unrelated outputs."""
     x = x.astype(np.uint64)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from runalerts.llm import jaccard, packing, permutation_index, quality, sentence_pieces, suffix_levels, tag_paths, toxicity, warc
+from runalerts.llm import jaccard, packing, permutation_index, quality, sentence_pieces, suffix_levels, tag_paths, text_arrays, toxicity, warc
 from runalerts.llm.piece_scores import load
 from runalerts.llm.queries import read_pieces, read_tokenizer
 from runalerts.llm.token_counts import token_count
@@ -94,6 +94,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert clean.columns == documents.columns and clean.count() == len(rows)
 
 
+def test_batch_size_of_the_session_is_kept(spark):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(size, None)
+    try:
+        spark.conf.set(size, "9m")
+        text_arrays.small_batches(spark)
+        assert spark.conf.get(size) == "9m"
+        spark.conf.unset(size)
+        text_arrays.small_batches(spark)
+        assert spark.conf.get(size) == text_arrays.BATCH_BYTES
+    finally:
+        spark.conf.set(size, before) if before else spark.conf.unset(size)
+
+
 def test_levels_stay_few_and_find_earlier_documents():
     rng, levels, seen = np.random.default_rng(1), suffix_levels.Levels(), {}
     for document in range(200):
