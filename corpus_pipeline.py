@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, folder) and returns a DataFrame; ``folder`` holds the labels that
 the filters learn from. Results are written between the stages, so each one starts from files.
-The last stage returns the pieces of the packed sequences, all others the columns of documents.
+The last stage returns the pieces of the packed sequences with their token ids, all others the
+columns of documents.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
     small_batches(spark)
-    return pack(docs, read_tokenizer())
+    return pack(docs, read_tokenizer(), with_ids=True)
 
 
 STAGES = [

@@ -191,4 +191,9 @@ def place(pieces: DataFrame, size: int = SIZE) -> DataFrame:
 def pack(documents: DataFrame, definition: str, with_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack: one row per piece with its sequence and its place there."""
     cut = pieces(documents, definition)
-    return place(frozen(cut if with_ids else cut.drop("ids")))
+    if not with_ids:
+        return place(frozen(cut.drop("ids")))
+    # The ids are as large as the texts, so they are left out while pieces are ranked, and joined to the places.
+    cut = frozen(cut.withColumn("_row", F.monotonically_increasing_id()))
+    placed = place(cut.drop("ids")).join(cut.select("_row", "ids"), "_row")
+    return placed.select(*cut.drop("_row").columns, "sequence_id", "offset")

@@ -274,3 +274,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, workdir):
         assert docs.columns == documents.columns
     packed = corpus_pipeline.run(spark, workdir)
     assert {0, 1, 2, 3, 4, 5} <= {r.doc_id for r in packed.select("doc_id").distinct().collect()}
+    tokenizer, tokens = packing.Tokenizer.from_str(read_tokenizer()), {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        assert len(r.ids) == 4 * r.length
+        tokens.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(tokenizer.decode(tokens[i][:-1], skip_special_tokens=False) == texts[i] for i in (0, 1, 3, 4, 5, 41))
