@@ -9,8 +9,9 @@
 3. A logistic classifier on the lexicon terms and voters learns the model's posterior labels
    of the labelled rows, where the given label is one more voter, of known accuracy.
 
-The labelled rows used for steps 1 and 3 are a bounded sample (``MAX_LABELLED``). Held-out
-documents are never learned from. Language, source and ids are no inputs of a score.
+Step 1 counts terms in all labelled rows, so rare terms are learned as labels grow in number.
+Only step 3 takes a bounded sample of them (``MAX_LABELLED``). Held-out documents are never
+learned from. Language, source and ids are no inputs of a score.
 
 Defined results: a NULL or empty text has no terms and gets the classifier's base score.
 Without labelled toxic texts the general list and the patterns are all there is. Labels that
@@ -29,9 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.llm.text_arrays import Texts, mix, slices
+from runalerts.session import frozen_broadcast
 
 MAX_LABELLED = 50_000
-MAX_TERMS = 4096
+BROADCAST_LABELS = 1_000_000
 MIN_PRECISION = 0.5
 PREFIX_BYTES = (3, 4, 5, 6, 8)
 FOLDS = 5
@@ -135,9 +137,10 @@ def mine_lexicon(labelled: DataFrame) -> Lexicon:
     rest = F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - q))).otherwise(0.0)
     scored = terms.select("*", F.when(p > q, F.col("n") * (p * F.log(p / q) + rest)).otherwise(0.0).alias("score"))
     bound = F.log(F.lit(float(max(terms.count(), 2))))
-    best = scored.where((F.col("score") > bound) & (p > MIN_PRECISION)).orderBy(F.desc("score"), "term").limit(MAX_TERMS)
-    rows = sorted((row.term % (1 << 64), row.kind) for row in best.collect())
-    return Lexicon(np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64))
+    kept = scored.where((F.col("score") > bound) & (p > MIN_PRECISION)).select("term", "kind").toArrow()
+    terms, kinds = kept["term"].to_numpy().view(np.uint64), kept["kind"].to_numpy()
+    order = np.lexsort((kinds, terms))
+    return Lexicon(terms[order], kinds[order])
 
 
 def vote_patterns(documents: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
@@ -251,11 +254,12 @@ def train(labelled: DataFrame, lexicon: Lexicon, model: LabelModel, steps: int =
 def fit(documents: DataFrame, labels: DataFrame) -> Classifier:
     """Learn the classifier from the documents and labels outside the held-out fold."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.where(~is_held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
-    lexicon = mine_lexicon(labelled)
+    known = frozen_broadcast(known.where(~is_held_out(F.col("doc_id"))), BROADCAST_LABELS)
+    texts = documents.select("doc_id", "text")
+    lexicon = mine_lexicon(texts.join(known, "doc_id").select("text", "toxic"))
     model = fit_label_model(*vote_patterns(documents.where(~is_held_out(F.col("doc_id"))), lexicon))
-    return train(labelled, lexicon, model)
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    return train(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), lexicon, model)
 
 
 def toxicity(text: Column, classifier: Classifier) -> Column:

@@ -176,6 +176,21 @@ def test_toxicity_is_learned_outside_the_held_out_fold(spark):
     assert documents.select(toxicity.toxicity(F.col("text"), plain)).count() == 502
 
 
+def test_toxic_terms_are_learned_from_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 300)
+    rng = random.Random(11)
+    # Made-up insults: each stands in about 20 of 3,000 texts, so in about 2 of the classifier's sample.
+    insults = ["".join(rng.choice("bcdfgklmnprstvz") + rng.choice("aeiou") for _ in range(5)) for _ in range(30)]
+    toxic = {i: i % 5 == 0 for i in range(3000)}
+    rows = [(i, _text(rng, 30) + (f" {insults[i // 5 % 30]}" if t else "")) for i, t in toxic.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(t)) for i, t in toxic.items()], "doc_id long, quality int, toxic int")
+    score = toxicity.toxicity(F.col("text"), toxicity.fit(documents, labels))
+    rows = documents.where(toxicity.is_held_out(F.col("doc_id"))).select("doc_id", score.alias("score")).collect()
+    assert np.mean([r.score >= 0.5 for r in rows if toxic[r.doc_id]]) > 0.97
+    assert np.mean([r.score < 0.5 for r in rows if not toxic[r.doc_id]]) > 0.97
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style><script>'<p>'</script></head><body><nav><a href='/'>Home</a></nav>"
