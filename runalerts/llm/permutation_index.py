@@ -10,7 +10,8 @@ Files of many vectors are split into parts that different tasks read, so a vecto
 repeated very often loads no single task.
 
 Defined results: vectors that are NULL, zero, of another length than the pivots, or hold NULL or
-non-finite components take no part. A row that repeats an id and vector counts once.
+non-finite components take no part. A row that repeats an id and vector counts once. An id with
+several vectors is found once, at its best score.
 """
 
 from __future__ import annotations
@@ -55,8 +56,10 @@ def _closest(file: pd.DataFrame, queries: pd.DataFrame, pivots: int, k: int) ->
         footrule = np.abs(places[order] - own_places).sum(axis=0, dtype=np.int64) * len(file) + rows
         best = np.argpartition(footrule, RANKED)[: RANKED + 1] if len(file) > RANKED + 1 else rows
         best = best[ids[best] != own]
-        scores = vectors[best] @ np.asarray(vector, float)
-        top = np.lexsort((ids[best], -scores))[:k]
+        # Summed row by row: a matrix product rounds equal vectors differently, depending on their row.
+        scores = (vectors[best] * np.asarray(vector, float)).sum(axis=1)
+        top = np.lexsort((ids[best], -scores))
+        top = top[np.sort(np.unique(ids[best][top], return_index=True)[1])[:k]]
         found.append((np.full(len(top), own), ids[best][top], scores[top]))
     query, vector, score = (np.concatenate(part) for part in zip(*found))
     return pd.DataFrame({"query_id": query, "vec_id": vector, "score": score})
@@ -108,6 +111,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     met = files.drop("parts").groupBy("pivot", "part").cogroup(asked.drop("parts").groupBy("pivot", "part"))
     found = met.applyInPandas(
         lambda file, own: _closest(file, own, len(pivots), k), "query_id long, vec_id long, score double"
-    ).distinct()
+    ).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -282,6 +282,20 @@ def test_operators_accept_empty_tables(spark):
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, workdir):
     documents = _documents(spark)
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+def test_equal_vectors_score_alike_and_ids_rank_once(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(40, 64))
+    for n in range(2, 40):
+        file = permutation_index.pd.DataFrame({"vec_id": range(n), "embedding": [vectors[0]] * n, "order": [np.arange(4)] * n})
+        query = permutation_index.pd.DataFrame({"query_id": [99], "order": [np.arange(4)], "vector": [vectors[1]]})
+        found = permutation_index._closest(file, query, 4, 20)
+        assert found.score.nunique() == 1 and found.vec_id.tolist() == list(range(min(n, 20)))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3, (vectors[0] * (1 + j / 100)).tolist()) for j in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = permutation_index.nearest(table, table.where("vec_id = 0")).collect()
+    assert len(found) == len({r.vec_id for r in found}) == 20 and found[0].vec_id == 3
+
+
     documents.write.parquet(f"{workdir}/documents.parquet")
     docs = documents
     for _, stage in corpus_pipeline.STAGES[:-1]:
