@@ -8,6 +8,10 @@ Paths over the threshold are content, and so are their siblings in the same cont
 brings in headings and short lists. Containers whose tag, class, id or role says that they hold
 something else (menus, adverts, comments, forms) score nothing, nor do paths made of links.
 
+Such names also stand on wrappers of the whole page, as in "with-sidebar". So a container is never
+left out if it holds the page's <main> or longest <article>, or on a page without these, if it
+holds most of the text. Comments and teasers are often articles too, which is why not any will do.
+
 Defined results: NULL, empty and text-free pages give an empty text. Unclosed tags end with
 their container. Repeated rows give the same text.
 """
@@ -28,10 +32,8 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr br img".split()
 )
-OTHER_TAGS = set(
-    "head title script style noscript template nav header footer aside form button select option textarea iframe svg "
-    "object audio video canvas dialog menu".split()
-)
+NO_TEXT_TAGS = set("head title script style noscript template button select option textarea iframe svg object audio video canvas".split())
+OTHER_TAGS = set("nav header footer aside form dialog menu".split())
 OTHER_NAMES = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist "
     "consent contentinfo cookie cookies complementary disqus footer form gdpr header login masthead menu modal nav navbar "
@@ -39,6 +41,8 @@ OTHER_NAMES = set(
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 MAIN_TAGS = {"article", "main"}
+# Names that say what a page has or lacks, such as "no-comments", do not say what the container holds.
+_STATES = re.compile(r"(?<!\S)(?:with|without|has|have|no|not|is|hide|show)[-_]\S*")
 _NAMES = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟]")
 
@@ -48,13 +52,39 @@ class _Nodes(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool]] = []
+        # Tag, whether it never holds page text, and the number of a container that may hold something else.
+        self.stack: list[tuple[str, bool, int]] = []
         self.path, self.other, self.block = "", False, 0
         self.nodes: list[tuple[str, bool, int, str, bool]] = []
+        self.inside: tuple[int, ...] = ()
+        self.doubted: list[tuple[int, ...]] = []  # for each node, the numbered containers around it
+        self.numbered = 0
+        self.main: dict[int, tuple[bool, tuple[int, ...]]] = {}  # <main> or not, and the containers around it
 
     def _moved(self) -> None:
-        self.path = ">".join(t for t, _ in self.stack if t not in INLINE)
-        self.other = any(other for _, other in self.stack)
+        self.path = ">".join(t for t, _, _ in self.stack if t not in INLINE)
+        self.other = any(other for _, other, _ in self.stack)
+        self.inside = tuple(number for _, _, number in self.stack if number)
+
+    def _add(self, text: str, linked: bool) -> None:
+        self.nodes.append((self.path, self.other, self.block, text, linked))
+        self.doubted.append(self.inside)
+
+    def settled(self) -> list[tuple[str, bool, int, str, bool]]:
+        """The nodes, with those in containers of something else marked as such."""
+        sizes: dict[int, int] = defaultdict(int)
+        total = 0
+        for (_, other, _, text, linked), inside in zip(self.nodes, self.doubted):
+            if not other and not linked:
+                size = len(text.strip())
+                total += size
+                for number in inside:
+                    sizes[number] += size
+        if main := [number for number in self.main if sizes[number]]:
+            kept = {*self.main, *self.main[max(main, key=lambda number: (self.main[number][0], sizes[number]))][1]}
+        else:
+            kept = {*self.main, *(number for number, size in sizes.items() if size > total / 2)}
+        return [(p, other or not kept.issuperset(inside), *rest) for (p, other, *rest), inside in zip(self.nodes, self.doubted)]
 
     def _close(self, place: int) -> None:
         del self.stack[place:]
@@ -71,15 +101,20 @@ class _Nodes(HTMLParser):
                 if name not in INLINE:
                     break
         if tag == "br":
-            self.nodes.append((self.path, self.other, self.block, " ", False))
+            self._add(" ", False)
         if tag in VOID:
             return
         said = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        named = tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(_NAMES.findall(said))
-        inside = any(name in MAIN_TAGS for name, _ in self.stack)
+        named = tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(_NAMES.findall(_STATES.sub(" ", said)))
+        inside = any(name in MAIN_TAGS for name, _, _ in self.stack)
         other = tag in OTHER_TAGS and not (tag == "header" and inside)
-        self.stack.append((tag, other or named or hidden))
+        number = 0
+        if other or named or tag in MAIN_TAGS:
+            self.numbered = number = self.numbered + 1
+        if tag in MAIN_TAGS:
+            self.main[number] = tag == "main", self.inside
+        self.stack.append((tag, tag in NO_TEXT_TAGS or hidden, number))
         self._moved()
 
     def handle_endtag(self, tag: str) -> None:
@@ -91,8 +126,7 @@ class _Nodes(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        linked = any(t == "a" for t, _ in self.stack)
-        self.nodes.append((self.path, self.other, self.block, data, linked))
+        self._add(data, any(t == "a" for t, _, _ in self.stack))
 
 
 def content_paths(nodes: list[tuple[str, bool, int, str, bool]], threshold: float = THRESHOLD) -> set[str]:
@@ -125,9 +159,10 @@ def main_text(html: str | None) -> str:
     parser = _Nodes()
     parser.feed(html or "")
     parser.close()
-    chosen = content_paths(parser.nodes)
+    nodes = parser.settled()
+    chosen = content_paths(nodes)
     blocks: dict[int, list[str]] = defaultdict(list)
-    for path, other, block, text, _ in parser.nodes:
+    for path, other, block, text, _ in nodes:
         if not other and path in chosen:
             blocks[block].append(text)
     joined = (" ".join("".join(parts).split()) for parts in blocks.values())

@@ -204,6 +204,18 @@ def test_main_text_of_pages(spark):
     assert got[1:] == ["Some text, long enough.\n\nMore text, too.", "", "", "", "plain words"]
 
 
+def test_wrappers_named_after_other_parts_keep_the_article():
+    story = "<p>The river rose, slowly, all night.</p><p>By noon, the bridge was gone.</p>"
+    said = "The river rose, slowly, all night.\n\nBy noon, the bridge was gone."
+    thread = "<div id='comments'><article class='comment'><p>I saw it, too.</p></article></div>"
+    for name in ("with-sidebar", "no-comments", "has-header", "sidebar-left", "layout header"):
+        assert tag_paths.main_text(f"<body><div class='{name}'><article>{story}</article>{thread}</div></body>") == said
+        assert tag_paths.main_text(f"<body><div class='{name}'><div>{story}</div></div><div class='ad'>Buy, now.</div></body>") == said
+    assert tag_paths.main_text(f"<body><form id='page'><nav><a href='/'>Home</a></nav><main>{story}</main></form></body>") == said
+    longer = f"<article>{story}</article><div class='comment-list'>{'<article><p>No, it was not so.</p></article>' * 9}</div>"
+    assert tag_paths.main_text(f"<body>{longer}</body>") == said
+
+
 def test_archive_round_trip_and_lookup(spark, workdir, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_RECORDS", 3)
     rows = [(i, f"https://www.h{i % 4}.example/p?{i}", f"<p>é {i % 7}</p>") for i in range(40)]
@@ -270,18 +282,6 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert permutation_index.nearest(table.limit(0), table, k=3).count() == 0
 
 
-def test_operators_accept_empty_tables(spark):
-    none = spark.createDataFrame([], DOCUMENT)
-    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert jaccard.similar(none).count() == 0 and jaccard.keep_one_of_each(none).count() == 0
-    assert suffix_levels.without_repeats(none).count() == 0 and packing.pack(none, read_tokenizer()).count() == 0
-    assert quality.keep_good(none, labels).count() == 0 and toxicity.keep_civil(none, labels).count() == 0
-    assert sentence_pieces.encode(none, read_pieces()).count() == 0
-
-
-def test_pipeline_stages_keep_columns_and_clean_documents(spark, workdir):
-    documents = _documents(spark)
-    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
 def test_equal_vectors_score_alike_and_ids_rank_once(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(40, 64))
@@ -296,6 +296,18 @@ def test_equal_vectors_score_alike_and_ids_rank_once(spark):
     assert len(found) == len({r.vec_id for r in found}) == 20 and found[0].vec_id == 3
 
 
+def test_operators_accept_empty_tables(spark):
+    none = spark.createDataFrame([], DOCUMENT)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert jaccard.similar(none).count() == 0 and jaccard.keep_one_of_each(none).count() == 0
+    assert suffix_levels.without_repeats(none).count() == 0 and packing.pack(none, read_tokenizer()).count() == 0
+    assert quality.keep_good(none, labels).count() == 0 and toxicity.keep_civil(none, labels).count() == 0
+    assert sentence_pieces.encode(none, read_pieces()).count() == 0
+
+
+def test_pipeline_stages_keep_columns_and_clean_documents(spark, workdir):
+    documents = _documents(spark)
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
     documents.write.parquet(f"{workdir}/documents.parquet")
     docs = documents
     for _, stage in corpus_pipeline.STAGES[:-1]:
