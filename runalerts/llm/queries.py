@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runalerts.llm import importance, sharding
 from runalerts.llm import quality as quality_rules
 from runalerts.llm import toxicity as toxic_voters
 from runalerts.llm.jaccard import similar
@@ -119,3 +120,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all vectors."""
     vectors = _table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Every document with its shard and its place there, balanced by bytes through a stored map of virtual slots."""
+    measured = sharding.measure(_table(spark, folder, "documents"))
+    maps = fresh_dir(spark, "slot-maps")
+    sharding.save_map(sharding.slot_map(sharding.slot_sizes(measured), shards), maps, version=1)
+    placed = sharding.place(measured, sharding.read_map(spark, maps))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark texts, and the rank of those drawn."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
