@@ -78,18 +78,16 @@ class Features:
     """Buckets of a text's features, by head and tail."""
 
     def __init__(self, head: list[tuple[bytes, ...]], buckets: int, longest: int) -> None:
-        states = {f[0]: zlib.crc32(f[0]) for f in head if len(f) == 1}
-        pairs = {f: zlib.crc32(b" ".join(f)) for f in head if len(f) == 2}
-        self.head, self.buckets, self.longest = (states, pairs), buckets, longest
+        self.states = _States({f[0]: zlib.crc32(f[0]) for f in head if len(f) == 1})
+        self.pairs = _Pairs({f: zlib.crc32(b" ".join(f)) for f in head if len(f) == 2}, self.states)
+        self.buckets, self.longest = buckets, longest
 
     def read(self, text: bytes | None) -> Iterator[tuple[int, np.ndarray]]:
         """For each stretch of the text the number of words that begin there, and buckets of features."""
-        states = _States(self.head[0])
         for words in _stretches(text):
-            yield len(words), np.fromiter(map(states.__getitem__, words), np.int64, len(words)) % self.buckets
+            yield len(words), np.fromiter(map(self.states.__getitem__, words), np.int64, len(words)) % self.buckets
         if self.longest == 2:
-            pairs = _Pairs(self.head[1], states)
-            yield 0, np.fromiter(map(pairs.__getitem__, _pairs(_stretches(text))), np.int64) % self.buckets
+            yield 0, np.fromiter(map(self.pairs.__getitem__, _pairs(_stretches(text))), np.int64) % self.buckets
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
