@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,49 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from runalerts.llm.text_arrays import SPACES, Encoded, Texts, encode_units, slices
+from runalerts.llm.text_arrays import SPACES, Encoded, Texts, encode_units, end_to_end, slices
 from runalerts.session import frozen
 
 SIZE = 1024
 SEPARATOR = 2
 RANK_ROWS = 100_000
-TOGETHER = 2000
+
+
+class _Encoder:
+    """A byte-level tokenizer that encodes units, with the number of bytes that each id stands for."""
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer, self.known = Tokenizer.from_str(definition), Encoded()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units end to end, and how many each has.
+
+        No token reaches over a space before a word, so units that begin with one are encoded in one
+        go; where each ends follows from the bytes of its ids. Others may join the unit before them,
+        which a line break alone would not prevent, and are encoded one by one.
+        """
+        firm = np.array([len(u) > 1 and u[0] == 32 and u[1] < 128 and not SPACES[u[1]] for u in units])
+        ids = np.array(self.tokenizer.encode(b"".join(compress(units, firm)).decode(), add_special_tokens=False).ids, np.uint32)
+        ends = np.cumsum([len(u) for u in compress(units, firm)])
+        counts = np.diff(np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right"), prepend=0)
+        if firm.all():
+            return ids, counts
+        alone = (self.tokenizer.encode(u.decode(), add_special_tokens=False).ids for u in compress(units, ~firm))
+        loose, loose_sizes = end_to_end([np.array(one, np.uint32) for one in alone])
+        sizes = np.zeros(len(units), np.int64)
+        sizes[firm], sizes[~firm] = counts, loose_sizes
+        out = np.zeros(sizes.sum(), np.uint32)
+        of_firm = np.repeat(firm, sizes)
+        out[of_firm], out[~of_firm] = ids, loose
+        return out, sizes
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, Encoded]:
-    return Tokenizer.from_str(definition), Encoded()
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(definition)
 
 
 def _units(texts: Texts) -> np.ndarray:
@@ -59,16 +91,8 @@ def _units(texts: Texts) -> np.ndarray:
 
 def encode(texts: Texts, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and where each text's ids start. Each distinct unit is encoded once."""
-    tokenizer, known = _tokenizer(definition)
-
-    def encoded(new: list[bytes]) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
-        for low in range(0, len(new), TOGETHER):  # the tokenizer's own results are large
-            part = [unit.decode() for unit in new[low : low + TOGETHER]]
-            out += [np.array(one.ids, np.uint32) for one in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        return out
-
-    return encode_units(texts, _units(texts), known, encoded)
+    encoder = _encoder(definition)
+    return encode_units(texts, _units(texts), encoder.known, encoder.encode)
 
 
 def pieces(documents: DataFrame, definition: str, size: int = SIZE, separator: int = SEPARATOR) -> DataFrame:

@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runalerts.llm.piece_scores import SPACE, Pieces, load, prefixed, units, words_of
-from runalerts.llm.text_arrays import Texts, encode_units, slices
+from runalerts.llm.text_arrays import Texts, encode_units, end_to_end, slices
 
 CHUNK = 1 << 16
 
 
 def _encode(texts: Texts, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    def encoded(new: list[bytes]) -> list[np.ndarray]:
+    def encoded(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(new)
         ids = {word: pieces.ids(word, back) for word, _, back, _ in pieces.forward(set(words))}
-        return [ids[word] for word in words]
+        return end_to_end([ids[word] for word in words])
 
     return encode_units(texts, units(texts), pieces.known, encoded)
 

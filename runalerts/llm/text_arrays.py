@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 19
 BATCH_BYTES = "4m"
-CACHED_UNITS = 500_000
+CACHED_UNITS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -117,55 +117,90 @@ def ngrams(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np
 
 
 class Encoded:
-    """Ids of units that were encoded before, as arrays: by the sorted hashes of the units' bytes."""
+    """Ids of units that were encoded before, as arrays: by the sorted hashes of the units' bytes.
 
-    def __init__(self) -> None:
-        self.clear()
-
-    def clear(self) -> None:
-        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def missing(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of the hashes that are not known yet."""
-        if not len(self.hashes):
-            return np.arange(len(hashes))
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.flatnonzero(self.hashes[at] != hashes)
+    New units go to a small table, which is merged into the large one when it has grown to a part of
+    it. A large table that is over the bound keeps only the units that were found since the last merge.
+    """
 
-    def add(self, hashes: np.ndarray, ids: list[np.ndarray]) -> None:
-        """Keep the ids of new units; ``hashes`` are sorted."""
-        sizes = np.array([len(i) for i in ids], np.int64)
-        at = np.searchsorted(self.hashes, hashes)
-        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, at, sizes)
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.ids = np.concatenate([self.ids, *ids]).astype(np.uint32, copy=False)
+    def __init__(self, bound: int = CACHED_UNITS) -> None:
+        self.bound = bound
+        self.tables = [self._empty(), self._empty()]
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+        self.met = np.zeros(0, bool)
+
+    @staticmethod
+    def _empty() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each hash begin, -1 if it is not known, and how many they are."""
+        begins, sizes = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
+        for large, (known, at, size) in zip((True, False), self.tables):
+            if not len(known):
+                continue
+            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hit = known[place] == hashes
+            place = place[hit]
+            begins[hit], sizes[hit] = at[place], size[place]
+            if large:
+                self.met[place] = True
+        return begins, sizes
+
+    def _merge(self) -> None:
+        (hashes, begins, sizes), new = self.tables
+        if len(hashes) > self.bound:
+            hashes, begins, sizes = hashes[self.met], begins[self.met], sizes[self.met]
+        place = np.searchsorted(hashes, new[0])
+        hashes, begins, sizes = (np.insert(a, place, b) for a, b in zip((hashes, begins, sizes), new))
+        total = int(sizes.sum())
+        if total < self.used:
+            ends = np.cumsum(sizes)
+            self.ids = self.ids[np.arange(total) + np.repeat(begins - (ends - sizes), sizes)]
+            begins, self.used = ends - sizes, total
+        self.tables = [(hashes, begins, sizes), self._empty()]
+        self.met = np.zeros(len(hashes), bool)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the ids of new units, end to end; ``hashes`` are sorted and not known yet."""
+        if len(self.tables[1][0]) > max(1 << 15, len(self.tables[0][0]) // 4):
+            self._merge()
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        place = np.searchsorted(self.tables[1][0], hashes)
+        new = hashes, self.used + np.cumsum(sizes) - sizes, sizes
+        self.tables[1] = tuple(np.insert(a, place, b) for a, b in zip(self.tables[1], new))
+        self.used += len(ids)
+
+
+def end_to_end(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays as one, and their sizes."""
+    return np.concatenate([np.zeros(0, np.uint32), *arrays]).astype(np.uint32, copy=False), np.array([len(a) for a in arrays], np.int64)
 
 
 def encode_units(
     texts: Texts,
     starts: np.ndarray,
     known: Encoded,
-    encode: Callable[[list[bytes]], list[np.ndarray]],
+    encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts that fall apart into units at ``starts``: all ids end to end, and where each text's ids start.
 
-    Each distinct unit is encoded once; ``known`` keeps them for the next texts, up to a bound.
+    ``encode`` gives the ids of distinct units end to end, and how many each unit has. ``known`` keeps
+    them for the next texts, up to a bound.
     """
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
     ends = np.append(starts[1:], len(texts.data))
     hashes, first, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-    if len(known.hashes) > CACHED_UNITS:
-        known.clear()
-    new = known.missing(hashes)
+    new = np.flatnonzero(known.find(hashes)[0] < 0)
     if len(new):
         body = texts.data.tobytes()
         units = [body[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-        known.add(hashes[new], encode(units))
-    at = np.searchsorted(known.hashes, hashes)[which]
-    counts = known.sizes[at]
+        known.add(hashes[new], *encode(units))
+    begins, sizes = known.find(hashes)
+    begins, counts = begins[which], sizes[which]
     total = np.cumsum(counts)
-    take = np.arange(total[-1]) + np.repeat(known.begins[at] - (total - counts), counts)
+    take = np.arange(total[-1]) + np.repeat(begins - (total - counts), counts)
     return known.ids[take], np.concatenate(([0], total))[np.searchsorted(starts, texts.bounds)]

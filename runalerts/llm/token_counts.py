@@ -24,10 +24,10 @@ def token_count(text: Column, model: bytes) -> Column:
     def counted(column: pa.Array) -> pa.Array:
         pieces, out = load(model), [np.zeros(0, np.int64)]
 
-        def count(new: list[bytes]) -> list[np.ndarray]:
+        def count(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             words = words_of(new)
             ends = {word: counts[-1] for word, _, _, counts in pieces.forward(set(words))}
-            return [np.array([ends[word]]) for word in words]
+            return np.array([ends[word] for word in words], np.uint32), np.ones(len(words), np.int64)
 
         for texts in prefixed(column):
             counts, bounds = encode_units(texts, units(texts), pieces.counts, count)
