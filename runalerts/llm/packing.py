@@ -37,8 +37,9 @@ RANK_ROWS = 100_000
 class _Encoder:
     """A byte-level tokenizer that encodes units, with the number of bytes that each id stands for."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, plain: bool) -> None:
         self.tokenizer, self.known = Tokenizer.from_str(definition), Encoded()
+        self.tokenizer.encode_special_tokens = plain
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -67,8 +68,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str, plain: bool) -> _Encoder:
+    return _Encoder(definition, plain)
 
 
 def _units(texts: Texts) -> np.ndarray:
@@ -89,9 +90,12 @@ def _units(texts: Texts) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def encode(texts: Texts, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, and where each text's ids start. Each distinct unit is encoded once."""
-    encoder = _encoder(definition)
+def encode(texts: Texts, definition: str, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts end to end, and where each text's ids start. Each distinct unit is encoded once.
+
+    ``plain`` takes the names of special tokens inside a text as ordinary text.
+    """
+    encoder = _encoder(definition, plain)
     return encode_units(texts, _units(texts), encoder.known, encoder.encode)
 
 

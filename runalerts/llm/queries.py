@@ -22,6 +22,7 @@ from runalerts.llm.suffix_levels import find_repeats, kept_bytes
 from runalerts.llm.tag_paths import extract
 from runalerts.llm.text_arrays import small_batches
 from runalerts.llm.token_counts import token_count
+from runalerts.llm.token_links import compare
 from runalerts.llm.warc import read_archive, write_archive
 from runalerts.session import fresh_dir
 
@@ -138,3 +139,8 @@ def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight by likeness to the benchmark texts, and the rank of those drawn."""
     drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, measured against the whole corpus."""
+    return compare(_table(spark, folder, "documents"), read_tokenizer(), read_pieces())[0]
