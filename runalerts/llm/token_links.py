@@ -29,7 +29,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from runalerts.llm import packing
-from runalerts.llm.text_arrays import Texts, slices
+from runalerts.llm.piece_scores import units
+from runalerts.llm.text_arrays import Encoded, Texts, encode_units, end_to_end, slices
 from runalerts.session import fresh_dir
 
 BUCKETS = 16
@@ -52,14 +53,34 @@ class _Vocabularies:
         self.definition, self.pieces = definition, SentencePieceProcessor(model_proto=model)
         self.b_bytes = [self._bytes(i) for i in range(self.pieces.get_piece_size())]
         self.b_sizes = np.array([len(b) for b in self.b_bytes], np.int64)
-        most = max(len(self.a_sizes), len(self.b_bytes))
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(most)]
-        self.most = most
+        self.known = Encoded()
+        self.most = max(len(self.a_sizes), len(self.b_bytes))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
 
     def _bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def spelled(self, ids: list[int]) -> bytes:
+        """The bytes that B ids stand for."""
+        return b"".join(map(self.b_bytes.__getitem__, ids))
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """B ids of all words end to end, and how many each has. Every word begins with a space.
+
+        No piece goes on from another character to a space, so words are encoded in one go, and the
+        bytes of the ids tell where each ends. That needs ids which spell the words out exactly, and
+        words without spaces at their end; others are encoded one by one.
+        """
+        joined = b"".join(words)
+        ids = self.pieces.encode(joined[1:].decode())
+        if self.spelled(ids) == joined and not any(word.endswith(b" ") for word in words):
+            ids = np.array(ids, np.uint32)
+            return ids, np.diff(np.searchsorted(np.cumsum(self.b_sizes[ids]), np.cumsum([len(w) for w in words]), side="right"), prepend=0)
+        # The model's own space in front would be all there is of a word that is one space.
+        alone = [self.pieces.encode(word[1:].decode()) or [self.pieces.piece_to_id("▁")] for word in words]
+        return end_to_end([np.array(one, np.uint32) for one in alone])
+
 
 @lru_cache(maxsize=1)
 def _vocabularies(definition: str, model: bytes) -> _Vocabularies:
@@ -77,10 +98,14 @@ class Aligned:
     text_ends: np.ndarray
 
     def __post_init__(self) -> None:
-        self.ends = np.union1d(self.a_ends, self.b_ends)
-        self.linked_a = np.searchsorted(self.a_ends, self.ends)
-        self.linked_b = np.searchsorted(self.b_ends, self.ends)
-        self.group_ends = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
+        size = int(self.text_ends[-1]) + 1 if len(self.text_ends) else 1
+        closes_a, closes_b = np.zeros(size, bool), np.zeros(size, bool)
+        closes_a[self.a_ends], closes_b[self.b_ends] = True, True
+        self.ends = np.flatnonzero(closes_a | closes_b)
+        self.group_ends = np.flatnonzero(closes_a & closes_b)
+        self.linked_a, self.linked_b = ((np.cumsum(c) - c)[self.ends] for c in (closes_a, closes_b))
+        groups = np.cumsum(closes_a & closes_b) - (closes_a & closes_b)
+        self.group_a, self.group_b = groups[self.a_ends], groups[self.b_ends]
 
     def per_text(self, ends: np.ndarray) -> np.ndarray:
         """How many of the ``ends`` lie in each text."""
@@ -88,7 +113,7 @@ class Aligned:
 
     def digests(self, vocabularies: _Vocabularies) -> list[str]:
         """SHA-256 of each text's groups, written like ``a1,a2|b1;a3|b2,b3``."""
-        a_group, b_group = (np.searchsorted(self.group_ends, ends) for ends in (self.a_ends, self.b_ends))
+        a_group, b_group = self.group_a, self.group_b
         marks = np.zeros(len(self.a) + len(self.b), np.int64)
         a_closes, b_closes = (self.group_ends[group] == ends for group, ends in ((a_group, self.a_ends), (b_group, self.b_ends)))
         marks[np.arange(len(self.a)) + np.searchsorted(b_group, a_group)] = self.a + a_closes * vocabularies.most
@@ -104,18 +129,21 @@ class Aligned:
 def align(texts: Texts, vocabularies: _Vocabularies) -> tuple[np.ndarray, Aligned]:
     """Numbers of the texts that both sides spell out exactly, and their aligned tokens."""
     a, a_bounds = packing.encode(texts, vocabularies.definition, plain=True)
-    bodies = [texts.data[i:j].tobytes() for i, j in zip(texts.bounds[:-1], texts.bounds[1:])]
-    b = vocabularies.pieces.encode([body[1:].decode() for body in bodies], num_threads=1)
-    names = vocabularies.b_bytes
+    b, b_bounds = encode_units(texts, units(texts), vocabularies.known, vocabularies.encode_words)
+    a_sizes, b_sizes = (
+        np.diff(np.concatenate(([0], np.cumsum(sizes[ids])))[bounds])
+        for sizes, ids, bounds in ((vocabularies.a_sizes, a, a_bounds), (vocabularies.b_sizes, b, b_bounds))
+    )
+    size = np.diff(texts.bounds)
     kept = [
-        i for i, body in enumerate(bodies)
-        if len(body) > 1 and b"".join(map(names.__getitem__, b[i])) == body
-        and vocabularies.a_sizes[a[a_bounds[i] : a_bounds[i + 1]]].sum() == len(body)
+        i for i in np.flatnonzero((size > 1) & (a_sizes == size) & (b_sizes == size)).tolist()
+        if vocabularies.spelled(b[b_bounds[i] : b_bounds[i + 1]].tolist()) == texts.data[texts.bounds[i] : texts.bounds[i + 1]].tobytes()
     ]
-    none = np.zeros(0, np.int64)
-    a = np.concatenate([none, *(a[a_bounds[i] : a_bounds[i + 1]] for i in kept)]).astype(np.int64)
-    b = np.concatenate([none, *(np.array(b[i], np.int64) for i in kept)])
-    text_ends = np.cumsum(np.diff(texts.bounds)[kept]) if kept else none
+    a, b = (
+        np.concatenate([np.zeros(0, np.int64), *(ids[bounds[i] : bounds[i + 1]] for i in kept)]).astype(np.int64)
+        for ids, bounds in ((a, a_bounds), (b, b_bounds))
+    )
+    text_ends = np.cumsum(size[kept]) if kept else np.zeros(0, np.int64)
     return np.array(kept, np.int64), Aligned(a, b, np.cumsum(vocabularies.a_sizes[a]), np.cumsum(vocabularies.b_sizes[b]), text_ends)
 
 
