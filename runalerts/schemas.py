@@ -82,6 +82,8 @@ ROUTES = T.StructType([
 
 POLL_TIMES = _struct(("poll_time", TS))
 
+LATE_DELIVERIES = _struct(("query_id", S), ("delivered_at", TS), ("repeated", T.BooleanType()))
+
 OUTBOX_MESSAGES = _struct(("file_name", S), ("body", S), ("written_at", TS))
 
 FAILURE_MESSAGE = T.StructType([

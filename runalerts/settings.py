@@ -65,6 +65,8 @@ class Settings:
     completion_as_of: dt.datetime | None = None
     # Streams report failures completed at or after this instant.
     stream_since: dt.datetime | None = None
+    # The failure ledger covers failures completed before this instant; None means all of them.
+    ledger_until: dt.datetime | None = None
     # Replay window of the completion backfill and its audits (local dates, inclusive).
     backfill_start: dt.date = dt.date(2024, 1, 1)
     backfill_end: dt.date = dt.date(2024, 12, 31)
@@ -94,13 +96,13 @@ def load_settings(path: str, base: Settings | None = None) -> Settings:
             raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         return {k: tuple(v) if isinstance(v, list) else v for k, v in given.items()}
 
-    base = base or replace(DEFAULT_SETTINGS, failure_as_of=None, completion_as_of=None, stream_since=None)
+    base = base or replace(DEFAULT_SETTINGS, failure_as_of=None, completion_as_of=None, stream_since=None, ledger_until=None)
     with open(path) as source:
         given = read(base, json.load(source))
     for part in ("failure", "completion"):
         if part in given:
             given[part] = replace(getattr(base, part), **read(getattr(base, part), given[part]))
-    for name in ("failure_as_of", "completion_as_of", "stream_since"):
+    for name in ("failure_as_of", "completion_as_of", "stream_since", "ledger_until"):
         if given.get(name):
             value = dt.datetime.fromisoformat(given[name])
             given[name] = value if value.tzinfo else value.replace(tzinfo=UTC)
@@ -132,6 +134,7 @@ DEFAULT_SETTINGS = Settings(
     failure_as_of=dt.datetime(2024, 12, 5, 7, 0, tzinfo=UTC),
     completion_as_of=dt.datetime(2024, 12, 3, 7, 0, tzinfo=UTC),
     stream_since=dt.datetime(2024, 12, 1, 0, 0, tzinfo=UTC),
+    ledger_until=dt.datetime(2024, 12, 1, 0, 0, tzinfo=UTC),
     # The graph whose history is read by root id, besides those named in the success ledger.
     graph_roots=("00000000-0000-4000-8000-0000000005a1",),
 )

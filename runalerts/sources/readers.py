@@ -146,5 +146,8 @@ class Tables:
     def poll_times(self) -> DataFrame:
         return read_poll_times(self.spark, self.path("poll_times"))
 
+    def late_deliveries(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("late_deliveries"), schemas.LATE_DELIVERIES)
+
     def outbox_messages(self) -> DataFrame:
         return read_outbox_messages(self.spark, self.path("outbox_messages"))

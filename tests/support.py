@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "runalerts" / "plans" / "sql"
 
 TABLES = [
     "task_runs", "task_mapping_raw", "workday_calendar", "failure_ledger", "success_ledger",
-    "notification_routes", "poll_times", "outbox_messages",
+    "notification_routes", "poll_times", "outbox_messages", "late_deliveries",
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from runalerts.plans import columns, completion, failures, history, ledgers, mapping, outbox
+from runalerts.plans import columns, completion, failures, history, incidents, ledgers, mapping, outbox
 from tests.support import SQL_DIR, assert_same, data_dir, data_root, duck, oracle
 
 QUERIES = {
@@ -69,6 +69,12 @@ QUERIES = {
     "failure_streaks": history.failure_streaks,
     "stale_open_runs": history.stale_open_runs,
     "longest_failure_streaks": history.longest_failure_streaks,
+    "outage_recovery": incidents.outage_recovery,
+    "missed_alert_audit": incidents.missed_alert_audit,
+    "task_heartbeats": incidents.task_heartbeats,
+    "failure_causes": incidents.failure_causes,
+    "late_success_audit": incidents.late_success_audit,
+    "shut_gate_causes": incidents.shut_gate_causes,
 }
 
 FOLDERS = ["sf0.01", "odd"]
