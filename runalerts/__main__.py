@@ -5,7 +5,7 @@
     python -m runalerts stream-failures --history DIR --tables DIR --mapping PATH --ledger PATH --outbox DIR --checkpoint DIR
 
 ``--tables`` is the folder holding the history, calendar and routes as Parquet; the
-ledgers and outboxes are separate paths because the jobs append to them. Without
+ledgers and outboxes are separate paths because the jobs append to them; settings can name them too. Without
 ``--as-of`` a batch job runs at the current time. ``--settings`` names a JSON file with the
 deployment's databases, schemas, teams and other rules, ``--work-dir`` a shared checkpoint folder. The status text is printed.
 """
@@ -37,8 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("failure-alerts", "success-notices", "stream-failures"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
-        p.add_argument("--ledger", required=True)
-        p.add_argument("--outbox", required=True)
+        p.add_argument("--ledger", help="default: the place that the settings name")
+        p.add_argument("--outbox", help="default: the place that the settings name")
         p.add_argument("--as-of")
         p.add_argument("--settings", help="JSON file with what differs from the sample deployment")
         p.add_argument("--work-dir", help="shared folder for checkpoints; needed on a cluster unless spark.checkpoint.dir is set")
@@ -53,6 +53,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.work_dir:
         spark.sparkContext.setCheckpointDir(args.work_dir)
     settings = load_settings(args.settings) if args.settings else DEFAULT_SETTINGS
+    kind = "success" if args.command == "success-notices" else "failure"
+    args.ledger = args.ledger or getattr(settings.places, f"{kind}_ledger")
+    args.outbox = args.outbox or getattr(settings.places, f"{kind}_outbox")
+    if not args.ledger or not args.outbox:
+        parser.error("name a ledger and an outbox, here or in the settings")
     if args.command == "failure-alerts":
         ensure_ledger(spark, args.ledger, schemas.FAILURE_LEDGER)
         result = jobs.run_failure_alerts(

@@ -52,7 +52,7 @@ def match_workday(counts: DataFrame, calendar_raw: DataFrame, settings: Settings
 def success_candidates(runs: DataFrame, ledger: DataFrame, as_of: dt.datetime, settings: Settings) -> DataFrame:
     """Today's in-scope successes not yet covered by the success ledger."""
     today = filter_run_date(completion_scope(runs, settings.completion), as_of, settings.tz)
-    return exclude_notified_dates(with_local_date(today, settings.tz), ledger, settings.tz)
+    return exclude_notified_dates(with_local_date(today, settings.tz), ledger, settings.tz, settings.broadcast_row_limit)
 
 
 def summarize_success(candidates: DataFrame, day: str, as_of: dt.datetime) -> DataFrame:

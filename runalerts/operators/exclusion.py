@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.functions.time import local_date
-from runalerts.session import fits_broadcast, frozen
+from runalerts.session import fits_broadcast, frozen, maybe_broadcast
 
 
 def _ledger_hits(candidates: DataFrame, ledger_ids: DataFrame, row_limit: int | None) -> DataFrame:
@@ -53,18 +53,20 @@ def exclude_notified_runs(
     return keyed.join(hits, "query_id", "left_anti")
 
 
-def exclude_notified_dates(candidates: DataFrame, ledger: DataFrame, tz: str) -> DataFrame:
+def exclude_notified_dates(candidates: DataFrame, ledger: DataFrame, tz: str, row_limit: int) -> DataFrame:
     """Candidates (with ``local_date``) on days the success ledger already notified.
 
     A ledger row silences its local date for its graph root; a row without a root
     (written before roots were recorded) silences the date for every root. Two equi
-    anti joins express the OR without a non-equi join.
+    anti joins express the OR without a non-equi join. What is joined is at most one row per graph
+    and notified day; up to ``row_limit`` of them are broadcast, so a graph with a large share of all
+    runs is not shuffled to one task.
     """
     notified = ledger.select(
         F.col("root_task_id"), local_date(F.col("completed_time"), tz).alias("local_date")
     ).where(F.col("local_date").isNotNull())
     by_root = notified.where(F.col("root_task_id").isNotNull()).distinct()
     any_root = notified.where(F.col("root_task_id").isNull()).select("local_date").distinct()
-    return candidates.join(by_root, ["root_task_id", "local_date"], "left_anti").join(
-        any_root, ["local_date"], "left_anti"
+    return candidates.join(maybe_broadcast(by_root, row_limit), ["root_task_id", "local_date"], "left_anti").join(
+        maybe_broadcast(any_root, row_limit), ["local_date"], "left_anti"
     )

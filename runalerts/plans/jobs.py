@@ -23,6 +23,7 @@ from runalerts.settings import DEFAULT_SETTINGS, Settings, resolve_as_of
 from runalerts.sinks.writers import (
     append_failure_ledger,
     append_success_ledger,
+    ensure_ledger,
     write_failure_outbox,
     write_success_outbox,
     write_table,
@@ -88,6 +89,28 @@ def run_failure_alerts(
     return FailureRun(pending, f"Total Task Failed : {count}", run_dir)
 
 
+def run_environment_failure_alerts(
+    spark: SparkSession,
+    history: DataFrame,
+    mapping_path: str,
+    routes: DataFrame,
+    settings: Settings,
+    as_of: dt.datetime | None = None,
+) -> FailureRun:
+    """The failure job of one environment: its ledger and outbox are those that its settings name.
+
+    The ledger is created at the first run. Environments that name places of their own never see each
+    other's alerts.
+    """
+    places = settings.places
+    if not places.failure_ledger or not places.failure_outbox:
+        raise ValueError("the settings name no places for the failure ledger and outbox")
+    ensure_ledger(spark, places.failure_ledger, schemas.FAILURE_LEDGER)
+    return run_failure_alerts(
+        spark, history, mapping_path, places.failure_ledger, places.failure_outbox, routes, as_of, settings
+    )
+
+
 def run_success_notices(
     spark: SparkSession,
     history: DataFrame,

@@ -53,6 +53,16 @@ class CompletionRules:
     roots: tuple[str, ...] | None = None
 
 
+@dataclass(frozen=True)
+class Places:
+    """Where an environment keeps its own ledgers and message files."""
+
+    failure_ledger: str | None = None
+    failure_outbox: str | None = None
+    success_ledger: str | None = None
+    success_outbox: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """All rules of one deployment plus the instants its replays run at."""
@@ -60,6 +70,7 @@ class Settings:
     failure: FailureRules
     completion: CompletionRules
     tz: str = "America/Los_Angeles"
+    places: Places = Places()
     # Instants used when a job is replayed without an explicit as_of.
     failure_as_of: dt.datetime | None = None
     completion_as_of: dt.datetime | None = None
@@ -83,9 +94,15 @@ class Settings:
 
 
 def load_settings(path: str, base: Settings | None = None) -> Settings:
-    """Settings of a deployment from a JSON file that names what differs from ``base``.
+    """Settings of a deployment from a JSON file on this machine; see ``parse_settings``."""
+    with open(path) as source:
+        return parse_settings(source.read(), base)
+
 
-    The keys are those of ``Settings``, with objects for ``failure`` and ``completion``; lists become
+def parse_settings(text: str, base: Settings | None = None) -> Settings:
+    """Settings of a deployment from a JSON text that names what differs from ``base``.
+
+    The keys are those of ``Settings``, with objects for ``failure``, ``completion`` and ``places``; lists become
     tuples, and instants and dates are ISO texts. Replay instants of the sample deployment do not
     carry over. An unknown key is an error.
     """
@@ -97,9 +114,8 @@ def load_settings(path: str, base: Settings | None = None) -> Settings:
         return {k: tuple(v) if isinstance(v, list) else v for k, v in given.items()}
 
     base = base or replace(DEFAULT_SETTINGS, failure_as_of=None, completion_as_of=None, stream_since=None, ledger_until=None)
-    with open(path) as source:
-        given = read(base, json.load(source))
-    for part in ("failure", "completion"):
+    given = read(base, json.loads(text))
+    for part in ("failure", "completion", "places"):
         if part in given:
             given[part] = replace(getattr(base, part), **read(getattr(base, part), given[part]))
     for name in ("failure_as_of", "completion_as_of", "stream_since", "ledger_until"):

@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from runalerts import schemas
 from runalerts.session import maybe_broadcast
 from runalerts.functions.time import parse_calendar_date
+from runalerts.settings import Settings, parse_settings
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -93,6 +94,12 @@ def scan_success_ledger(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_or_empty(spark, path, schemas.SUCCESS_LEDGER)
 
 
+def read_settings(spark: SparkSession, path: str) -> Settings:
+    """Settings from a JSON file on any storage that the cluster reads."""
+    parts = spark.read.text(path, wholetext=True).collect()
+    return parse_settings("".join(row["value"] for row in parts))
+
+
 def read_routes(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.ROUTES)
 

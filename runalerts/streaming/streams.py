@@ -126,7 +126,7 @@ def stream_success_notices(
             "completed_time",
             "count_task",
         )
-        fresh = exclude_notified_dates(at_expected, ledger, settings.tz)
+        fresh = exclude_notified_dates(at_expected, ledger, settings.tz, settings.broadcast_row_limit)
         labelled = fresh.join(F.broadcast(labels.withColumnRenamed("calendar_date", "local_date")), "local_date")
         notices = labelled.select(
             "day", "completed_time", "count_task", F.lit(as_of).alias("load_time"), "root_task_id"

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
 from runalerts.__main__ import main
+from runalerts.plans.jobs import run_environment_failure_alerts
 from runalerts.session import shared_dir
 from runalerts.settings import DEFAULT_SETTINGS, load_settings
-from runalerts.sources.readers import scan_failure_ledger, scan_graph_history
-from tests.builders import history, mapping, routes, run, weekday_calendar
+from runalerts.sources.readers import read_settings, scan_failure_ledger, scan_graph_history
+from tests.builders import history, mapping, routes, run, ts, weekday_calendar
 
 
 def test_failure_alerts_command(spark, workdir, capsys):
@@ -44,6 +46,28 @@ def test_settings_file_replaces_the_sample_deployment(tmp_path):
         load_settings(str(path))
 
 
+def test_environments_keep_their_alerts_apart(spark, workdir):
+    runs = history(spark, [run("q1", "TSK_A", "FAILED", "2024-12-04 20:00:00"), run("q2", "TSK_A", "FAILED", "2024-12-04 20:00:00", database="TRIAL")])
+    mapping(spark, [("TSK_A", "NIGHT")]).write.parquet(f"{workdir}/mapping.parquet")
+
+    def alerts(database):
+        text = {
+            "failure": {"databases": [database], "schemas": ["SUPPLY"], "named_teams": ["NIGHT"]},
+            "places": {"failure_ledger": f"{workdir}/{database}/ledger", "failure_outbox": f"{workdir}/{database}/outbox"},
+        }
+        spark.createDataFrame([(json.dumps(text),)], "value string").write.mode("append").text(f"{workdir}/{database}/settings")
+        settings = read_settings(spark, f"{workdir}/{database}/settings/part-*")
+        done = run_environment_failure_alerts(
+            spark, runs, f"{workdir}/mapping.parquet", routes(spark), settings, ts("2024-12-05 07:00:00")
+        )
+        return [(r.query_id, r.team) for r in done.rows.collect()], [r.query_id for r in scan_failure_ledger(spark, settings.places.failure_ledger).collect()]
+
+    assert alerts("BUSINESS") == ([("q1", "NIGHT")], ["q1"])
+    assert alerts("TRIAL") == ([("q2", "NIGHT")], ["q2"])
+    with pytest.raises(ValueError, match="name no places"):
+        run_environment_failure_alerts(spark, runs, "unused", routes(spark), DEFAULT_SETTINGS)
+
+
 def test_cluster_without_a_shared_folder_is_an_error():
     session = SimpleNamespace(
         sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, master="spark://made-up-host:7077"),

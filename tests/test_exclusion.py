@@ -47,6 +47,19 @@ def test_notified_dates_by_root_and_for_all_roots(spark):
         run("r4", "T1", "SUCCEEDED", "2024-01-04 20:00:00", root="ROOT_C"),
     ])
     ledger = success_ledger(spark, [(1, "WD1", "2024-01-02 21:00:00", "ROOT_A"), (2, "WD2", "2024-01-04 02:00:00", None)])
-    kept = exclude_notified_dates(with_local_date(runs, "America/Los_Angeles"), ledger, "America/Los_Angeles")
+    kept = exclude_notified_dates(with_local_date(runs, "America/Los_Angeles"), ledger, "America/Los_Angeles", 10)
     # ROOT_A's 2024-01-02 is notified; the rootless row silences 2024-01-03 (local) for every root.
     assert _ids(kept) == ["r2", "r4"]
+
+
+def test_runs_are_not_shuffled_to_check_their_dates(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs = with_local_date(history(spark, [run("r1", "T1", "SUCCEEDED", "2024-01-02 20:00:00")]), "America/Los_Angeles")
+        ledger = success_ledger(spark, [(1, "WD1", "2024-01-02 21:00:00", "ROOT_B"), (2, "WD2", "2024-01-04 02:00:00", None)])
+        kept = exclude_notified_dates(runs, ledger, "America/Los_Angeles", 10)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+        assert _ids(kept) == ["r1"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
