@@ -26,15 +26,6 @@ def utc_date(instant: Column) -> Column:
     return local_date(instant, "UTC")
 
 
-def local_day_as_utc(instant: Column, tz: str) -> Column:
-    """An instant whose UTC wall clock equals the ``tz`` wall clock of ``instant``.
-
-    One-day tumbling windows over it are aligned to local midnights, which a stream
-    needs because window boundaries are computed in UTC.
-    """
-    return F.from_utc_timestamp(instant, tz)
-
-
 def sent_at_text(instant: Column, tz: str, suffix: str = "") -> Column:
     """Send time text: ``tz`` wall time to the millisecond, then ``suffix``.
 

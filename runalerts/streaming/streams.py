@@ -1,8 +1,8 @@
 """Streams over a folder of run-history Parquet files.
 
 Each stream keeps its durable state in tables, not in executor memory: the failure
-stream in the failure ledger, the completion stream in the success ledger (next to a
-count per graph and day), the dedupe stream in its own output table. A micro-batch
+stream in the failure ledger, the completion stream in the success ledger and in a table
+of counts per batch, graph and day, the dedupe stream in its own output table. A micro-batch
 re-run after a crash therefore skips what its first attempt already committed, and a
 restart from the checkpoint neither skips nor repeats committed batches.
 """
@@ -17,17 +17,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runalerts import schemas
-from runalerts.functions.time import local_day_as_utc, utc_date
-from runalerts.operators.completion import label_dates, max_ledger_id
+from runalerts.functions.time import local_date
+from runalerts.operators.completion import label_dates, max_ledger_id, success_runs
 from runalerts.operators.exclusion import exclude_notified_dates, exclude_notified_runs
 from runalerts.operators.failures import FAILURE_LEDGER_COLUMNS, number_failures, project_failures
 from runalerts.operators.mapping import join_team, team_mapping
 from runalerts.operators.messages import failure_messages, success_messages
 from runalerts.operators.numbering import number_rows
-from runalerts.operators.selection import completion_scope, failure_scope, filter_since
+from runalerts.operators.selection import failure_scope, filter_since
 from runalerts.plans.jobs import read_mapping
-from runalerts.session import shared_dir
+from runalerts.session import frozen, maybe_broadcast, shared_dir
 from runalerts.settings import UTC, DEFAULT_SETTINGS, Settings
+from runalerts.sinks.stored_history import DAY, DIGEST, append_stored, compact, read_stored
 from runalerts.sinks.writers import (
     append_failure_ledger,
     append_success_ledger,
@@ -94,6 +95,30 @@ def stream_failure_alerts(
     return _start(stream, "failure_alerts", checkpoint, handle, available_now)
 
 
+SUCCESS_COUNTS = T.StructType([
+    T.StructField("batch", T.LongType(), True),
+    T.StructField("root_task_id", T.StringType(), True),
+    T.StructField("count_task", T.LongType(), True),
+    T.StructField("completed_time", T.TimestampType(), True),
+    T.StructField("local_date", T.DateType(), True),
+])
+
+
+def success_totals(spark: SparkSession, counts_path: str, days: DataFrame, row_limit: int) -> DataFrame:
+    """Successes so far of the given (root_task_id, local_date) pairs, from the counts of all batches.
+
+    Only the folders of the dates asked for are read. A batch that was run again wrote the same rows
+    again, which count once.
+    """
+    span = days.agg(F.min("local_date").alias("lo"), F.max("local_date").alias("hi")).first()
+    counts = read_parquet_or_empty(spark, counts_path, SUCCESS_COUNTS)
+    counts = counts.where(F.col("local_date").between(F.lit(span["lo"]), F.lit(span["hi"]))).distinct()
+    asked = maybe_broadcast(days.select("root_task_id", "local_date"), row_limit)
+    return counts.join(asked, ["root_task_id", "local_date"], "left_semi").groupBy("root_task_id", "local_date").agg(
+        F.sum("count_task").alias("count_task"), F.max("completed_time").alias("completed_time")
+    )
+
+
 def stream_success_notices(
     spark: SparkSession,
     history_dir: str,
@@ -108,27 +133,30 @@ def stream_success_notices(
 ) -> StreamingQuery:
     """Running per-graph, per-local-day success counts; notify when a count is seen at the expected value.
 
-    Counts are one-day tumbling windows over the local wall clock (shifted so UTC
-    windows align with local midnights), kept in the state store and emitted in update
-    mode. There is no watermark, so a success counts however late it arrives; the state is
-    one row per graph and day. Like a poll, a micro-batch that jumps past the expected
-    value never shows it; the success ledger makes each (graph, day) notify once.
+    Each micro-batch appends its own counts, under its batch id, to a table in the checkpoint folder and
+    adds up those of the graphs and days that it touched. Nothing is held in the state store, so a
+    stream that runs for years needs no more memory than on its first day, and a success counts however
+    late it arrives. Like a poll, a micro-batch that jumps past the expected value never shows it; the
+    success ledger makes each (graph, day) notify once.
     """
     rules = settings.completion
-    labels = label_dates(calendar_raw, settings)
+    labels = label_dates(calendar_raw, settings).withColumnRenamed("calendar_date", "local_date")
+    counts_path = f"{checkpoint.rstrip('/')}/success-counts"
 
-    def handle(counts: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         as_of = dt.datetime.now(UTC)
+        counted = frozen(success_runs(batch, settings).groupBy("root_task_id", "local_date").agg(
+            F.count(F.lit(1)).alias("count_task"), F.max("completed_time").alias("completed_time")
+        ))
+        if counted.isEmpty():
+            return
+        stamped = counted.withColumn("batch", F.lit(batch_id).cast("long"))
+        stamped.repartition("local_date").write.mode("append").partitionBy("local_date").parquet(counts_path)
+        totals = success_totals(spark, counts_path, counted, settings.broadcast_row_limit)
         ledger = scan_success_ledger(spark, ledger_path)
-        at_expected = counts.where(F.col("count_task") == F.lit(rules.expected)).select(
-            "root_task_id",
-            F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("window.start"))).alias("local_date"),
-            "completed_time",
-            "count_task",
-        )
+        at_expected = totals.where(F.col("count_task") == F.lit(rules.expected))
         fresh = exclude_notified_dates(at_expected, ledger, settings.tz, settings.broadcast_row_limit)
-        labelled = fresh.join(F.broadcast(labels.withColumnRenamed("calendar_date", "local_date")), "local_date")
-        notices = labelled.select(
+        notices = fresh.join(F.broadcast(labels), "local_date").select(
             "day", "completed_time", "count_task", F.lit(as_of).alias("load_time"), "root_task_id"
         )
         numbered = number_rows(notices, [F.col("root_task_id"), F.col("day")], start=max_ledger_id(ledger) + 1)
@@ -137,26 +165,8 @@ def stream_success_notices(
             write_success_outbox(success_messages(numbered, routes, as_of, settings), outbox_dir)
             append_success_ledger(numbered, ledger_path)
 
-    runs = completion_scope(history_stream(spark, history_dir, max_files_per_trigger), rules)
-    counts = (
-        runs.where(F.col("completed_time").isNotNull())
-        .withColumn("local_clock", local_day_as_utc(F.col("completed_time"), settings.tz))
-        .groupBy(F.window("local_clock", "1 day"), "root_task_id")
-        .agg(F.count(F.lit(1)).alias("count_task"), F.max("completed_time").alias("completed_time"))
-    )
-    writer = (
-        counts.writeStream.queryName("success_notices")
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-    )
-    shared_dir(spark)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-DEDUPE_PARTITION = schemas.HISTORY_PARTITION
-DIGEST = "row_digest"
+    stream = history_stream(spark, history_dir, max_files_per_trigger)
+    return _start(stream, "success_notices", checkpoint, handle, available_now)
 
 
 def row_digest(cols: list[str]) -> F.Column:
@@ -185,9 +195,9 @@ def _span(df: DataFrame):
     """Row count and completion-date range of a batch-sized frame (one aggregate row)."""
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min(DEDUPE_PARTITION).alias("lo"),
-        F.max(DEDUPE_PARTITION).alias("hi"),
-        F.count_if(F.col(DEDUPE_PARTITION).isNull()).alias("undated"),
+        F.min(DAY).alias("lo"),
+        F.max(DAY).alias("hi"),
+        F.count_if(F.col(DAY).isNull()).alias("undated"),
     ).first()
 
 
@@ -198,11 +208,14 @@ def stream_dedupe_task_history(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    tz: str = "UTC",
+    slack: int = 16,
 ) -> StreamingQuery:
-    """Append each distinct run row to ``output_path`` exactly once, however late its copy.
+    """Append each distinct run row to the stored history at ``output_path`` exactly once, however late its copy.
 
-    The output table is the memory of what was seen, partitioned by completion date and
-    carrying a digest of each row. Each micro-batch drops its own repeats, then:
+    The history is the memory of what was seen, in one folder per completion date in ``tz``, and
+    carries a digest of each row. Days of a batch that have over ``slack`` times the files they need
+    are compacted after it. Each micro-batch drops its own repeats, then:
 
     1. anti-joins on the digest against the output's digest column, read only for the
        batch's dates: a row whose digest was never written is new, since equal rows
@@ -220,30 +233,24 @@ def stream_dedupe_task_history(
         # executor recomputes them from the batch's files.
         rows = (
             batch.dropDuplicates(cols)
-            .withColumn(DEDUPE_PARTITION, utc_date(F.col("completed_time")))
+            .withColumn(DAY, local_date(F.col("completed_time"), tz))
             .withColumn(DIGEST, row_digest(cols))
             .persist()
         )
-        seen = read_parquet_or_empty(spark, output_path, _dedupe_schema())
-        date = F.col(DEDUPE_PARTITION)
+        seen = read_stored(spark, output_path)
+        date = F.col(DAY)
         # The digest covers completed_time, so it alone is the join key; the date only prunes.
-        digests = seen.where(_date_window(date, _span(rows))).select(DIGEST)
+        days = _date_window(date, _span(rows))
+        digests = seen.where(days).select(DIGEST)
         new = rows.join(digests, DIGEST, "left_anti")
         matched = rows.join(digests, DIGEST, "left_semi").persist()
         span = _span(matched)
         if span["rows"]:
             stored = seen.where(_date_window(date, span)).join(matched.select(DIGEST).distinct(), DIGEST, "left_semi")
-            on = [matched[c].eqNullSafe(stored[c]) for c in [*cols, DEDUPE_PARTITION]]
+            on = [matched[c].eqNullSafe(stored[c]) for c in [*cols, DAY]]
             new = new.unionByName(matched.join(stored, on, "left_anti"))
-        # Contiguous time ranges per task: about one file per task and date, and a busy
-        # date is still split over several tasks.
-        (
-            new.repartitionByRange("completed_time", "scheduled_time", "query_id")
-            .sortWithinPartitions("completed_time")
-            .write.mode("append")
-            .partitionBy(DEDUPE_PARTITION)
-            .parquet(output_path)
-        )
+        append_stored(new, output_path)
+        compact(spark, output_path, days, slack)
         matched.unpersist()
         rows.unpersist()
 
@@ -251,14 +258,6 @@ def stream_dedupe_task_history(
     return _start(stream, "dedupe_task_history", checkpoint, handle, available_now)
 
 
-def _dedupe_schema() -> T.StructType:
-    return T.StructType([
-        *schemas.TASK_HISTORY.fields,
-        T.StructField(DIGEST, T.StringType(), True),
-        T.StructField(DEDUPE_PARTITION, T.DateType(), True),
-    ])
-
-
 def read_deduped(spark: SparkSession, output_path: str) -> DataFrame:
     """The dedupe stream's output with the history columns only."""
-    return read_parquet_or_empty(spark, output_path, _dedupe_schema()).select(*schemas.HISTORY_COLUMNS)
+    return read_stored(spark, output_path).select(*schemas.HISTORY_COLUMNS)

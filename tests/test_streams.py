@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -124,6 +125,28 @@ def test_success_stream_counts_rows_however_late(spark, workdir):
     assert scan_success_ledger(spark, ledger).count() == 1
 
 
+def test_success_stream_keeps_no_state_and_counts_a_repeated_batch_once(spark, workdir):
+    src, ledger, checkpoint = f"{workdir}/history", f"{workdir}/ledger", f"{workdir}/checkpoint"
+    spark.createDataFrame([], schemas.SUCCESS_LEDGER).write.parquet(ledger)
+    day = dt.datetime(2024, 1, 2, 18, 0, tzinfo=dt.timezone.utc)
+
+    def go():
+        stream_success_notices(
+            spark, _files_in(src), weekday_calendar(spark), ledger, f"{workdir}/outbox", routes(spark), checkpoint,
+            settings=TEST_SETTINGS, max_files_per_trigger=1,
+        ).awaitTermination()
+
+    _drop(spark, [run(f"r{i}", f"T{i}", "SUCCEEDED", day) for i in range(5)], src, "part1")
+    go()
+    # The stream stops before it notes that its first batch is done, and runs it again.
+    Path(f"{checkpoint}/commits/0").unlink()
+    Path(f"{checkpoint}/commits/.0.crc").unlink(missing_ok=True)
+    _drop(spark, [run(f"r{i}", f"T{i}", "SUCCEEDED", day) for i in range(5, 8)], src, "part2")
+    go()
+    assert [(n.day, n.count_task) for n in scan_success_ledger(spark, ledger).collect()] == [("WD1", 8)]
+    assert not Path(f"{checkpoint}/state").exists()
+
+
 def test_dedupe_stream_never_drops_a_row_on_a_digest_match(spark, workdir, monkeypatch):
     from runalerts.streaming import streams
 
