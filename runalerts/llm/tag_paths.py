@@ -5,7 +5,8 @@ few paths; menus, notices and footers put short text on others. Per page and pat
 length and the punctuation are summed and divided by the number of text nodes, both ratios are
 smoothed over neighbouring paths, fused into one score, and compared with the page's best path.
 Paths over the threshold are content, and so are their siblings in the same container, which
-brings in headings and short lists. Containers whose tag, class, id or role says that they hold
+brings in headings and short lists. So are headlines and other text that stand beside that container,
+anywhere up to the <article> or <main> around it; on pages without these, headlines alone. Containers whose tag, class, id or role says that they hold
 something else (menus, adverts, comments, forms) score nothing, nor do paths made of links.
 
 Such names also stand on wrappers of the whole page, as in "with-sidebar". So a container is never
@@ -13,14 +14,17 @@ left out if it holds the page's <main> or longest <article>, or on a page withou
 holds most of the text. Comments and teasers are often articles too, which is why not any will do.
 
 Defined results: NULL, empty and text-free pages give an empty text. Unclosed tags end with
-their container. Repeated rows give the same text.
+their container; paths are numbered, so that thousands of them, each inside the last, cost no more
+than others. Repeated rows give the same text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,55 +51,98 @@ _NAMES = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟]")
 
 
-class _Nodes(HTMLParser):
-    """Text nodes in page order: path of tags, number of the block, text."""
+class _Tree:
+    """Numbered nodes below a root 0, which carry a value and know the node above them."""
+
+    def __init__(self) -> None:
+        self.above, self.value = [0], [""]
+
+    def add(self, above: int, value: str) -> int:
+        self.above.append(above)
+        self.value.append(value)
+        return len(self.above) - 1
+
+    def chain(self, node: int) -> Iterator[int]:
+        """The node and those above it, without the root."""
+        while node:
+            yield node
+            node = self.above[node]
+
+
+class _Open(NamedTuple):
+    """An open tag: its path, whether page text can never stand in it, and the innermost doubted container."""
+
+    tag: str
+    path: int
+    other: bool
+    doubted: int
+
+
+class _Node(NamedTuple):
+    """A piece of text: where it stands, the number of its block, and whether it is a link."""
+
+    path: int
+    other: bool
+    doubted: int
+    block: int
+    text: str
+    linked: bool
+
+
+class _Page(HTMLParser):
+    """Text nodes in page order, the paths of tags they hang on, and containers that may hold something else."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Tag, whether it never holds page text, and the number of a container that may hold something else.
-        self.stack: list[tuple[str, bool, int]] = []
-        self.path, self.other, self.block = "", False, 0
-        self.nodes: list[tuple[str, bool, int, str, bool]] = []
-        self.inside: tuple[int, ...] = ()
-        self.doubted: list[tuple[int, ...]] = []  # for each node, the numbered containers around it
-        self.numbered = 0
-        self.main: dict[int, tuple[bool, tuple[int, ...]]] = {}  # <main> or not, and the containers around it
-
-    def _moved(self) -> None:
-        self.path = ">".join(t for t, _, _ in self.stack if t not in INLINE)
-        self.other = any(other for _, other, _ in self.stack)
-        self.inside = tuple(number for _, _, number in self.stack if number)
+        self.stack = [_Open("", 0, False, 0)]
+        self.open: Counter = Counter()
+        self.block = 0
+        self.nodes: list[_Node] = []
+        self.paths, self.containers = _Tree(), _Tree()
+        self.known: dict[tuple[int, str], int] = {}
+        self.outer = [0]  # for each path its outermost <article> or <main>
+
+    def _path(self, above: int, tag: str) -> int:
+        if tag in INLINE:
+            return above
+        if (above, tag) not in self.known:
+            path = self.known[above, tag] = self.paths.add(above, tag)
+            self.outer.append(self.outer[above] or (path if tag in MAIN_TAGS else 0))
+        return self.known[above, tag]
 
     def _add(self, text: str, linked: bool) -> None:
-        self.nodes.append((self.path, self.other, self.block, text, linked))
-        self.doubted.append(self.inside)
-
-    def settled(self) -> list[tuple[str, bool, int, str, bool]]:
-        """The nodes, with those in containers of something else marked as such."""
-        sizes: dict[int, int] = defaultdict(int)
-        total = 0
-        for (_, other, _, text, linked), inside in zip(self.nodes, self.doubted):
-            if not other and not linked:
-                size = len(text.strip())
-                total += size
-                for number in inside:
-                    sizes[number] += size
-        if main := [number for number in self.main if sizes[number]]:
-            kept = {*self.main, *self.main[max(main, key=lambda number: (self.main[number][0], sizes[number]))][1]}
+        _, path, other, doubted = self.stack[-1]
+        self.nodes.append(_Node(path, other, doubted, self.block, text, linked))
+
+    def settled(self) -> list[_Node]:
+        """The nodes that can be content: those outside containers of something else."""
+        sizes, above = [0] * len(self.containers.above), self.containers.above
+        for node in self.nodes:
+            if not node.other and not node.linked:
+                sizes[node.doubted] += len(node.text.strip())
+        for number in range(len(sizes) - 1, 0, -1):
+            sizes[above[number]] += sizes[number]
+        mains = [number for number, tag in enumerate(self.containers.value) if tag in MAIN_TAGS]
+        if full := [number for number in mains if sizes[number]]:
+            best = max(full, key=lambda number: (self.containers.value[number] == "main", sizes[number]))
+            kept = {*mains, *self.containers.chain(best)}
         else:
-            kept = {*self.main, *(number for number, size in sizes.items() if size > total / 2)}
-        return [(p, other or not kept.issuperset(inside), *rest) for (p, other, *rest), inside in zip(self.nodes, self.doubted)]
+            kept = {*mains, *(number for number, size in enumerate(sizes) if size > sizes[0] / 2)}
+        fine = [True] * len(sizes)
+        for number in range(1, len(sizes)):
+            fine[number] = fine[above[number]] and number in kept
+        return [node for node in self.nodes if not node.other and fine[node.doubted]]
 
     def _close(self, place: int) -> None:
+        self.open.subtract(entry.tag for entry in self.stack[place:])
         del self.stack[place:]
-        self._moved()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.block += 1
             # A new paragraph or list item ends the open one of its kind, if no container stands between.
-            for place in range(len(self.stack) - 1, -1, -1):
-                name = self.stack[place][0]
+            for place in range(len(self.stack) - 1, 0, -1):
+                name = self.stack[place].tag
                 if name == "p" or name == tag == "li":
                     self._close(place)
                 if name not in INLINE:
@@ -107,38 +154,33 @@ class _Nodes(HTMLParser):
         said = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         named = tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(_NAMES.findall(_STATES.sub(" ", said)))
-        inside = any(name in MAIN_TAGS for name, _, _ in self.stack)
-        other = tag in OTHER_TAGS and not (tag == "header" and inside)
-        number = 0
-        if other or named or tag in MAIN_TAGS:
-            self.numbered = number = self.numbered + 1
-        if tag in MAIN_TAGS:
-            self.main[number] = tag == "main", self.inside
-        self.stack.append((tag, tag in NO_TEXT_TAGS or hidden, number))
-        self._moved()
+        _, path, other, doubted = self.stack[-1]
+        if tag in OTHER_TAGS and not (tag == "header" and self.outer[path]) or named or tag in MAIN_TAGS:
+            doubted = self.containers.add(doubted, tag)
+        self.stack.append(_Open(tag, self._path(path, tag), other or tag in NO_TEXT_TAGS or hidden, doubted))
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
-        for place in range(len(self.stack) - 1, -1, -1):
-            if self.stack[place][0] == tag:
-                self._close(place)
-                break
+        if self.open[tag] > 0:
+            self._close(next(place for place in range(len(self.stack) - 1, 0, -1) if self.stack[place].tag == tag))
 
     def handle_data(self, data: str) -> None:
-        self._add(data, any(t == "a" for t, _, _ in self.stack))
+        self._add(data, self.open["a"] > 0)
 
 
-def content_paths(nodes: list[tuple[str, bool, int, str, bool]], threshold: float = THRESHOLD) -> set[str]:
-    """The paths whose smoothed and fused ratios reach the threshold, with their siblings."""
-    sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0, 0.0])
-    for path, other, _, text, linked in nodes:
-        if not other and (size := len(text.strip())):
-            own = sums[path]
+def content_paths(page: _Page, nodes: list[_Node], threshold: float = THRESHOLD) -> set[int]:
+    """The paths whose smoothed and fused ratios reach the threshold, with their siblings and headlines."""
+    tree = page.paths
+    sums: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0, 0.0])
+    for node in nodes:
+        if size := len(node.text.strip()):
+            own = sums[node.path]
             own[0] += size
-            own[1] += len(_PUNCTUATION.findall(text))
+            own[1] += len(_PUNCTUATION.findall(node.text))
             own[2] += 1
-            own[3] += size * linked
+            own[3] += size * node.linked
     paths = [p for p, own in sums.items() if own[3] <= own[0] / 2]
     if not paths:
         return set()
@@ -147,24 +189,38 @@ def content_paths(nodes: list[tuple[str, bool, int, str, bool]], threshold: floa
     for i, path in enumerate(paths):
         near = ratios[max(0, i - 1) : i + 2]
         length, marks = ((2 * ratios[i][k] + sum(r[k] for r in near)) / (2 + len(near)) for k in (0, 1))
-        inside = 10 if MAIN_TAGS & set(path.split(">")) else 1
-        scores[path] = length * marks * inside * sums[path][0] ** 0.5
+        scores[path] = length * marks * (10 if page.outer[path] else 1) * sums[path][0] ** 0.5
     best = max(scores.values())
-    homes = {p.rpartition(">")[0] if not p.endswith(("article", "main", "body")) else p for p, s in scores.items() if s >= threshold * best}
-    return {p for p in paths if any(p == home or p.startswith(f"{home}>") for home in homes)}
+    homes = {
+        p if tree.value[p] in ("article", "main", "body") else tree.above[p] for p, s in scores.items() if s >= threshold * best
+    }
+    within, around = [node in homes for node in range(len(tree.above))], set()
+    for node in range(1, len(within)):
+        within[node] |= within[tree.above[node]]
+    for home in homes:
+        for node in tree.chain(home):
+            if node in around:
+                break
+            around.add(node)
+
+    def beside(path: int) -> bool:
+        above = tree.above[path]
+        return above in around and (page.outer[above] > 0 or tree.value[path] == "h1")
+
+    return {p for p in paths if within[p] or beside(p)}
 
 
 def main_text(html: str | None) -> str:
     """The page's article: blocks in page order, white space inside a block as single spaces."""
-    parser = _Nodes()
-    parser.feed(html or "")
-    parser.close()
-    nodes = parser.settled()
-    chosen = content_paths(nodes)
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    nodes = page.settled()
+    chosen = content_paths(page, nodes)
     blocks: dict[int, list[str]] = defaultdict(list)
-    for path, other, block, text, _ in nodes:
-        if not other and path in chosen:
-            blocks[block].append(text)
+    for node in nodes:
+        if node.path in chosen:
+            blocks[node.block].append(node.text)
     joined = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(text for text in joined if text)
 
