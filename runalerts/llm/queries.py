@@ -99,7 +99,7 @@ def read_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and a digest of the text that they decode to; a giant document has a row per chunk."""
+    """Tokens of every document, and a digest of the text that they decode to."""
     model = read_pieces()
 
     @F.arrow_udf("struct<n_tokens:bigint,text:string>")
@@ -108,8 +108,8 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         sizes = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
         return pa.StructArray.from_arrays([sizes, decode_ids(ids, model)], ["n_tokens", "text"])
 
-    rows = encode(_table(spark, folder, "documents"), model).select("doc_id", "chunk", decoded("ids").alias("d"))
-    return rows.select("doc_id", "chunk", "d.n_tokens", F.md5(without_front(F.col("d.text"), F.col("chunk"))).alias("text_md5"))
+    rows = encode(_table(spark, folder, "documents"), model).select("doc_id", decoded("ids").alias("d"))
+    return rows.select("doc_id", "d.n_tokens", F.md5(without_front(F.col("d.text"))).alias("text_md5"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

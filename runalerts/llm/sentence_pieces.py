@@ -1,11 +1,11 @@
 """SentencePiece encoding and decoding; giant documents are cut and encoded in parallel.
 
-The best segmentation is the one whose pieces have the largest sum of scores. A document of more
-than ``CHUNK`` characters is cut every ``CHUNK`` characters. A piece may reach over a cut, so the
-state at a cut is how far: fewer characters than the longest piece has. Each chunk yields the
-best score from every state at its start to every state at its end. These matrices combine by
-the max-plus product, which is associative; the product gives the states that the best
-segmentation passes, and then every chunk is traced back on its own.
+A document of ``CHUNK`` characters or more is cut every ``CHUNK`` characters. A piece may reach over a
+cut, so the state at a cut is the piece that stands there; only a few fit the text. Each chunk yields a
+transfer from every state at its start to every state at its end: 0 if allowed pieces lead from one to
+the other, else minus infinity. These matrices combine by the max-plus product, which is associative;
+the product gives the pieces at the cuts, and then every chunk is encoded on its own, up to the end of
+the last piece that begins in it. Its ids are those that the model gives for the whole text.
 
 Defined results: NULL and empty texts have no ids. The character that stands for a space in
 pieces decodes as a space. Repeated rows are encoded each on its own.
@@ -20,10 +20,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from runalerts.llm.piece_scores import SPACE, Pieces, load, prefixed, units, words_of
+from runalerts.llm.piece_scores import SPACE, Pieces, load, units, with_front, words_of
 from runalerts.llm.text_arrays import Texts, encode_units, end_to_end, slices
+from runalerts.session import frozen
 
 CHUNK = 1 << 16
 
@@ -31,37 +31,63 @@ CHUNK = 1 << 16
 def _encode(texts: Texts, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     def encoded(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(new)
-        ids = {word: pieces.ids(word, back) for word, _, back, _ in pieces.forward(set(words))}
+        ids = {word: pieces.ids(last) for word, last, _ in pieces.forward(set(words))}
         return end_to_end([ids[word] for word in words])
 
     return encode_units(texts, units(texts), pieces.known, encoded)
 
 
-def transfer(text: str, size: int, pieces: Pieces) -> np.ndarray:
-    """Best scores from each state at the start of ``text`` to each state at place ``size``.
+def _packed(column: pa.Array, pieces: Pieces) -> pa.Array:
+    """The ids of each text, as little-endian 32-bit values."""
+    parts = [pa.array([], pa.binary())]
+    for texts in slices(column):
+        ids, bounds = _encode(texts, pieces)
+        buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+        parts.append(pa.Array.from_buffers(pa.binary(), len(texts), buffers))
+    return pa.concat_arrays(parts)
 
-    ``text`` goes on past ``size`` as far as a piece can reach, or ends there. Every segmentation
-    has a break before each word, so only the stretch before the first word and the one after
-    the last need all states; between them there is one score.
+
+def states(text: str, cut: int, pieces: Pieces) -> list[tuple[int, int]]:
+    """Start and end of each piece that can hold the character before ``cut``, all that reach over it included."""
+    if cut == 0:
+        return [(0, 0)]
+    found = []
+    for start in range(max(0, cut - pieces.longest), cut):
+        for end in range(cut, min(len(text), start + pieces.longest) + 1):
+            part = text[start:end]
+            if part in pieces.ranks or end - start == 1:
+                found.append((start, end))
+    return found
+
+
+def transfer(text: str, begin: int, end: int, pieces: Pieces) -> np.ndarray:
+    """Scores from each state at ``begin`` to each state at ``end``; ``text`` goes on as far as a piece can reach.
+
+    Every segmentation has a break before each word, so the states matter only up to the first one and
+    from the last one on.
     """
-    text, states = text.replace(" ", SPACE), pieces.longest
-    out = np.full((states, states), -np.inf)
-    breaks = [i for i in range(states, size + 1) if text[i : i + 1] == SPACE != text[i - 1]]
-    first, last = (breaks[0], breaks[-1]) if breaks else (None, 0)
-    middle = 0.0
-    if breaks:
-        words = [text[a:b] for a, b in zip(breaks[:-1], breaks[1:])]
-        scores = {word: best[-1] for word, best, _, _ in pieces.forward(set(words))}
-        middle = sum(scores[word] for word in words)
-        tail = next(pieces.forward([text[last:]]))[1]
-    for state in range(min(states, len(text) + 1)):
+    breaks = [i for i in range(begin + pieces.longest, end) if text[i] == SPACE != text[i - 1]]
+    before, after = states(text, begin, pieces), states(text, end, pieces)
+
+    def ways(start: int, piece: str, stop: int) -> list[str | None]:
+        last = [piece]
+        pieces.extend(text[start:stop], last, [0])
+        return last
+
+    tail = ways(breaks[-1], "", end) if breaks else []
+    out = np.full((len(before), len(after)), -np.inf)
+    for i, (opened, start) in enumerate(before):
         if breaks:
-            into = next(pieces.forward([text[state:first]]))[1][-1] + middle
-            row = [into + tail[size + j - last] if size + j <= len(text) else -np.inf for j in range(states)]
+            alive, begins, last = ways(start, text[opened:start], breaks[0])[-1] is not None, breaks[-1], tail
         else:
-            best = next(pieces.forward([text[state:]]))[1]
-            row = [best[size + j - state] if state <= size + j <= len(text) else -np.inf for j in range(states)]
-        out[state] = row
+            alive, begins, last = True, start, ways(start, text[opened:start], max(start, end))
+        for j, (first, stop) in enumerate(after):
+            if first < begin or start > end:
+                fits = (first, stop) == (opened, start)  # one piece that holds both cuts
+            else:
+                fits = first >= begins and last[first - begins] is not None and pieces.apart(last[first - begins], text[first:stop])
+            if alive and fits:
+                out[i, j] = 0
     return out
 
 
@@ -70,35 +96,31 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first[:, :, None] + second[None, :, :]).max(axis=1)
 
 
-def _states(group: pd.DataFrame) -> pd.DataFrame:
-    """The states at both ends of each chunk of one document, on the best way through all of them."""
-    group = group.drop_duplicates("chunk").sort_values("chunk")
-    side = int(np.sqrt(len(group.scores.iloc[0]) // 8))
-    steps = [np.frombuffer(x).reshape(side, side) for x in group.scores]
-    after = [steps[-1][:, :1]]
-    for step in steps[-2::-1]:
+def _borders(group: pd.DataFrame) -> pd.DataFrame:
+    """Where each chunk's own pieces begin and end: the state at every cut on the way through all chunks."""
+    group = group.sort_values("chunk")
+    steps = [np.frombuffer(x).reshape(-1, len(np.frombuffer(e, "<i8"))) for x, e in zip(group.scores, group.ends)]
+    after = [np.zeros((steps[-1].shape[1], 1))]  # best scores from each state on, the last chunk's first
+    for step in steps[:0:-1]:
         after.append(combine(step, after[-1]))
-    after, state, states = after[::-1], 0, [0]
-    for step, rest in zip(steps, [*after[1:], None]):
-        state = 0 if rest is None else int(np.argmax(step[state] + rest[:, 0]))
-        states.append(state)
-    return pd.DataFrame({"name": group["name"], "chunk": group.chunk, "enter": states[:-1], "leave": states[1:]})
+    state, enter, borders = 0, 0, []
+    for step, rest, ends in zip(steps, after[::-1], group.ends):
+        state = int(np.argmax(step[state] + rest[:, 0]))
+        leave = int(np.frombuffer(ends, "<i8")[state])
+        borders.append((enter, leave))
+        enter = leave
+    return pd.DataFrame({"name": group["name"], "chunk": group.chunk, "enter": [b[0] for b in borders], "leave": [b[1] for b in borders]})
 
 
 def encode(documents: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
-    """doc_id, chunk and ids (little-endian 32-bit values); a document of up to ``chunk`` characters is one row."""
+    """doc_id and ids (little-endian 32-bit values) of every document, in one row at any size."""
     documents = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     giant = F.length("text") >= chunk
 
     def whole(column: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for texts in prefixed(column):
-            ids, bounds = _encode(texts, load(model))
-            buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-            parts.append(pa.Array.from_buffers(pa.binary(), len(texts), buffers))
-        return pa.concat_arrays(parts)
-
-    small = documents.where(~giant).select("doc_id", F.lit(0).alias("chunk"), F.arrow_udf(whole, "binary")("text").alias("ids"))
+        return _packed(with_front(column), load(model))
+
+    small = documents.where(~giant).select("doc_id", F.arrow_udf(whole, "binary")("text").alias("ids"))
     reach = load(model).longest
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,27 +128,42 @@ def encode(documents: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
             for row in range(len(batch)):
                 text = " " + batch.column("text")[row].as_py()
                 for i, at in enumerate(range(0, len(text), chunk)):
-                    rest = [pa.array([i], pa.int32()), pa.array([min(chunk, len(text) - at)], pa.int32()), pa.array([text[at : at + chunk + reach]])]
-                    kept = batch.slice(row, 1)
-                    yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("name"), *rest], ["doc_id", "name", "chunk", "size", "text"])
+                    low = max(0, at - reach)
+                    values = [i, low, at - low, min(at + chunk, len(text)) - low, text[low : at + chunk + reach]]
+                    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.string()]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("name").slice(row, 1), *(pa.array([v], k) for v, k in zip(values, kinds))],
+                        ["name", "chunk", "low", "first", "last", "text"],
+                    )
+
+    # The name of a row holds for all later steps, so it is materialised, with the giant texts alone.
+    giants = frozen(documents.where(giant).withColumn("name", F.monotonically_increasing_id()))
+    cuts = giants.select("name", "text").mapInArrow(cut, "name long, chunk int, low long, first int, last int, text string")
+
+    def measured(text: pa.Array, low: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
+        pieces, out = load(model), []
+        for t, at, a, b in zip(text.to_pylist(), low.to_pylist(), first.to_pylist(), last.to_pylist()):
+            t = t.replace(" ", SPACE)
+            ends = np.array([at + end for _, end in states(t, b, pieces)], "<i8")
+            out.append({"scores": transfer(t, a, b, pieces).tobytes(), "ends": ends.tobytes()})
+        return pa.array(out, pa.struct([("scores", pa.binary()), ("ends", pa.binary())]))
 
-    kinds = T.StructType([documents.schema["doc_id"], *T._parse_datatype_string("name long, chunk int, size int, text string").fields])
-    cuts = documents.where(giant).withColumn("name", F.xxhash64("doc_id", "text")).mapInArrow(cut, kinds)
+    scores = F.arrow_udf(measured, "struct<scores:binary,ends:binary>")("text", "low", "first", "last")
+    borders = cuts.select("name", "chunk", scores.alias("s")).select("name", "chunk", "s.*").groupBy("name").applyInPandas(
+        _borders, "name long, chunk int, enter long, leave long"
+    )
 
-    def measured(text: pa.Array, size: pa.Array) -> pa.Array:
-        pairs = zip(text.to_pylist(), size.to_pylist())
-        return pa.array([transfer(t, n, load(model)).tobytes() for t, n in pairs], pa.binary())
+    def part(text: pa.Array, low: pa.Array, enter: pa.Array, leave: pa.Array) -> pa.Array:
+        rows = zip(text.to_pylist(), low.to_pylist(), enter.to_pylist(), leave.to_pylist())
+        return _packed(pa.array([t[a - at : b - at] for t, at, a, b in rows], pa.string()), load(model))
 
-    scored = cuts.select("name", "chunk", F.arrow_udf(measured, "binary")("text", "size").alias("scores"))
-    states = scored.groupBy("name").applyInPandas(_states, "name long, chunk int, enter int, leave int")
+    traced = cuts.join(borders, ["name", "chunk"]).select("name", "chunk", F.arrow_udf(part, "binary")("text", "low", "enter", "leave").alias("ids"))
 
-    def part(text: pa.Array, size: pa.Array, enter: pa.Array, leave: pa.Array) -> pa.Array:
-        rows = zip(text.to_pylist(), size.to_pylist(), enter.to_pylist(), leave.to_pylist())
-        own = pa.array([t[a : n + b] for t, n, a, b in rows], pa.string())
-        return pa.array([_encode(texts, load(model))[0].astype("<u4").tobytes() for texts in slices(own, 0)], pa.binary())
+    def joined(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"name": group["name"].iloc[:1], "ids": [b"".join(group.sort_values("chunk").ids)]})
 
-    traced = F.arrow_udf(part, "binary")("text", "size", "enter", "leave")
-    return small.union(cuts.join(states, ["name", "chunk"]).select("doc_id", "chunk", traced.alias("ids")))
+    large = traced.groupBy("name").applyInPandas(joined, "name long, ids binary")
+    return small.union(giants.select("doc_id", "name").join(large, "name").select("doc_id", "ids"))
 
 
 def decode_ids(ids: pa.Array, model: bytes) -> pa.Array:
@@ -143,15 +180,15 @@ def decode_ids(ids: pa.Array, model: bytes) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def without_front(text: Column, chunk: Column) -> Column:
-    """Decoded text as it was: the first chunk of a document loses the space that encoding put in front."""
-    return F.when(chunk == 0, F.regexp_replace(text, "^ ", "")).otherwise(text)
+def without_front(text: Column) -> Column:
+    """Decoded text as it was, without the space that encoding put in front."""
+    return F.regexp_replace(text, "^ ", "")
 
 
-def decode(ids: Column, chunk: Column, model: bytes) -> Column:
+def decode(ids: Column, model: bytes) -> Column:
     """The text that ids stand for, as a column."""
 
     def decoded(ids: pa.Array) -> pa.Array:
         return decode_ids(ids, model)
 
-    return without_front(F.arrow_udf(decoded, "string")(ids), chunk)
+    return without_front(F.arrow_udf(decoded, "string")(ids))

@@ -1,7 +1,7 @@
-"""Number of tokens of each text, from forward scores that words with the same beginning share.
+"""Number of tokens of each text, from a forward pass that words with the same beginning share.
 
 A text falls apart into words, and each distinct word's count is looked up or computed once: the
-words are walked as a trie, each shared beginning has its forward scores computed once, and the
+words are walked as a trie, each shared beginning is scored once, and the
 count stands at the word's end.
 
 Defined results: NULL and empty texts have no tokens. Repeated rows are counted alike.
@@ -19,14 +19,14 @@ from runalerts.llm.text_arrays import encode_units
 
 
 def token_count(text: Column, model: bytes) -> Column:
-    """Tokens of each text under the pieces and scores of a SentencePiece model."""
+    """Tokens of each text under a SentencePiece model, as its own library counts them."""
 
     def counted(column: pa.Array) -> pa.Array:
         pieces, out = load(model), [np.zeros(0, np.int64)]
 
         def count(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             words = words_of(new)
-            ends = {word: counts[-1] for word, _, _, counts in pieces.forward(set(words))}
+            ends = {word: n for word, _, n in pieces.forward(set(words))}
             return np.array([ends[word] for word in words], np.uint32), np.ones(len(words), np.int64)
 
         for texts in prefixed(column):

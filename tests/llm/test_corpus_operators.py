@@ -5,16 +5,17 @@ All texts, labels and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from runalerts.llm import jaccard, packing, permutation_index, quality, sentence_pieces, suffix_levels, tag_paths, text_arrays, toxicity, warc
-from runalerts.llm.piece_scores import load
+from runalerts.llm import jaccard, packing, permutation_index, quality, queries, sentence_pieces, suffix_levels, tag_paths, text_arrays, toxicity, warc
 from runalerts.llm.queries import read_pieces, read_tokenizer
 from runalerts.llm.token_counts import token_count
 
@@ -235,24 +236,32 @@ def test_archive_round_trip_and_lookup(spark, workdir, monkeypatch):
 
 def test_pieces_round_trip_counts_and_chunks(spark):
     model = read_pieces()
-    texts = ["a  b\n c é ", "the river, the stone", "", None, "x" * 300, "日本語 text 🙂", "word " * 200, " lead"]
+    library = SentencePieceProcessor(model_proto=model)
+    texts = ["a  b\n c é ", "the river, the stone", "", None, "x" * 300, "日本語 text 🙂", "word " * 200, " lead", "internationalization" * 30]
+    texts += ["日本語" * 60, "🙂\t" * 50, " " * 170, "the river, the stone"]
+    rows = [*enumerate(texts), (1, texts[1]), (6, texts[6]), (None, texts[6])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted((str(i), library.encode(t or "")) for i, t in rows)
+    for chunk in (sentence_pieces.CHUNK, 100, 40):
+        encoded = sentence_pieces.encode(documents, model, chunk)
+        assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in encoded.collect()) == expected
+        back = encoded.select("doc_id", sentence_pieces.decode(F.col("ids"), model).alias("t")).collect()
+        assert sorted((str(r.doc_id), r.t) for r in back) == sorted((str(i), t or "") for i, t in rows)
+    counts = documents.select("doc_id", token_count(F.col("text"), model).alias("n")).collect()
+    assert sorted((str(r.doc_id), r.n) for r in counts) == sorted((i, len(ids)) for i, ids in expected)
+    assert documents.limit(0).select(token_count(F.col("text"), model)).count() == 0
+
+
+def test_encoded_documents_have_one_row_at_any_size(spark, workdir):
+    library = SentencePieceProcessor(model_proto=read_pieces())
+    texts = [_text(random.Random(1), 30_000), "short", None]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    encoded = sentence_pieces.encode(documents, model)
-    back = {r.doc_id: r.t for r in encoded.select("doc_id", sentence_pieces.decode(F.col("ids"), F.col("chunk"), model).alias("t")).collect()}
-    assert back == {i: t or "" for i, t in enumerate(texts)}
-    sizes = {r.doc_id: len(r.ids) // 4 for r in encoded.collect()}
-    counts = {r.doc_id: r.n for r in documents.select("doc_id", token_count(F.col("text"), model).alias("n")).collect()}
-    assert counts == sizes
-
-    def total(ids):
-        scores = {i: s for s, i in load(model).scores.values()}
-        return sum(scores.get(i, 0) for i in ids), sum(i not in scores for i in ids)
-
-    whole = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in encoded.collect()}
-    parts: dict[int, list[int]] = {}
-    for r in sentence_pieces.encode(documents, model, chunk=40).orderBy("doc_id", "chunk").collect():
-        parts.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
-    assert {i: total(ids) for i, ids in parts.items()} == {i: total(ids) for i, ids in whole.items()}
+    documents.write.parquet(f"{workdir}/documents.parquet")
+    assert len(texts[0]) > 3 * sentence_pieces.CHUNK
+    got = {r.doc_id: (r.n_tokens, r.text_md5) for r in queries.encoded_texts(spark, workdir).collect()}
+    assert got == {i: (len(library.encode(t or "")), hashlib.md5((t or "").encode()).hexdigest()) for i, t in enumerate(texts)}
+    counted = {r.doc_id: r.n_tokens for r in queries.token_counts(spark, workdir).collect()}
+    assert counted == {i: n for i, (n, _) in got.items()}
 
 
 def test_transfers_combine_associatively():
