@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from runalerts.llm.text_arrays import Encoded, Texts, slices
 
 SPACE = "▁"
+PAIRS = 1 << 18
 _NEVER = float("inf")
 
 
@@ -47,6 +48,7 @@ class Pieces:
         self.endings = {piece[i:] for piece in self.ranks for i in range(len(piece))}
         self.edges: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {"": ([("", _NEVER)],) * 2}
         self.known, self.counts = Encoded(), Encoded()
+        self.apart = lru_cache(maxsize=PAIRS)(self._apart)
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """What stands at the start and at the end of ``piece`` while it is joined up, each with the rank that ends it."""
@@ -64,7 +66,7 @@ class Pieces:
             self.edges[piece] = [*first, (parts[0], _NEVER)], [*last, (parts[-1], _NEVER)]
         return self.edges[piece]
 
-    def apart(self, left: str, right: str) -> bool:
+    def _apart(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces stay as they are: nothing joins over their border before it is gone."""
         ends, starts, i, j = self._edges(left)[1], self._edges(right)[0], 0, 0
         while True:
@@ -82,23 +84,21 @@ class Pieces:
 
     def extend(self, text: str, last: list[str | None], counts: list[int]) -> None:
         """Carry on to the end of ``text``: the last piece and the number of ids up to each place, None if there is no way."""
+        endings, ranks, apart = self.endings, self.ranks, self.apart
         for end in range(len(last), len(text) + 1):
-            fits = []
-            for at in range(end - 1, -1, -1):
-                part = text[at:end]
-                if part not in self.endings:
-                    break
-                if part in self.ranks and last[at] is not None:
-                    fits.append(part)
-            for part in reversed(fits):
-                at = end - len(part)
-                if self.apart(last[at], part):
+            at = end - 1
+            while at and text[at - 1 : end] in endings:
+                at -= 1
+            # The longest piece that fits is nearly always the one.
+            for start in range(at, end):
+                part = text[start:end]
+                if part in ranks and last[start] is not None and apart(last[start], part):
                     last.append(part)
-                    counts.append(counts[at] + 1)
+                    counts.append(counts[start] + 1)
                     break
             else:
                 single = text[end - 1]
-                unknown = single not in self.ranks and last[end - 1] is not None
+                unknown = single not in ranks and last[end - 1] is not None
                 last.append(single if unknown else None)
                 counts.append(counts[end - 1] + len(single.encode()))
 
