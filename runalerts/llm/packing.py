@@ -32,13 +32,14 @@ from runalerts.session import frozen
 SIZE = 1024
 SEPARATOR = 2
 RANK_ROWS = 100_000
+KEPT_UNITS = 2_000_000
 
 
 class _Encoder:
     """A byte-level tokenizer that encodes units, with the number of bytes that each id stands for."""
 
-    def __init__(self, definition: str, plain: bool) -> None:
-        self.tokenizer, self.known = Tokenizer.from_str(definition), Encoded()
+    def __init__(self, definition: str, plain: bool, units: int) -> None:
+        self.tokenizer, self.known = Tokenizer.from_str(definition), Encoded(units)
         self.tokenizer.encode_special_tokens = plain
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -68,8 +69,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str, plain: bool) -> _Encoder:
-    return _Encoder(definition, plain)
+def _encoder(definition: str, plain: bool, units: int) -> _Encoder:
+    return _Encoder(definition, plain, units)
 
 
 def _units(texts: Texts) -> np.ndarray:
@@ -90,12 +91,13 @@ def _units(texts: Texts) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def encode(texts: Texts, definition: str, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: Texts, definition: str, plain: bool = False, units: int = KEPT_UNITS) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and where each text's ids start. Each distinct unit is encoded once.
 
-    ``plain`` takes the names of special tokens inside a text as ordinary text.
+    ``plain`` takes the names of special tokens inside a text as ordinary text. ``units`` bounds how many
+    units are remembered.
     """
-    encoder = _encoder(definition, plain)
+    encoder = _encoder(definition, plain, units)
     return encode_units(texts, _units(texts), encoder.known, encoder.encode)
 
 

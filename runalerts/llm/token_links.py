@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from runalerts.llm import packing
 from runalerts.llm.piece_scores import units
-from runalerts.llm.text_arrays import Encoded, Texts, encode_units, end_to_end, slices
+from runalerts.llm.text_arrays import CACHED_UNITS, Encoded, Texts, encode_units, end_to_end, slices
 from runalerts.session import fresh_dir
 
 BUCKETS = 16
@@ -128,7 +128,7 @@ class Aligned:
 
 def align(texts: Texts, vocabularies: _Vocabularies) -> tuple[np.ndarray, Aligned]:
     """Numbers of the texts that both sides spell out exactly, and their aligned tokens."""
-    a, a_bounds = packing.encode(texts, vocabularies.definition, plain=True)
+    a, a_bounds = packing.encode(texts, vocabularies.definition, plain=True, units=CACHED_UNITS)
     b, b_bounds = encode_units(texts, units(texts), vocabularies.known, vocabularies.encode_words)
     a_sizes, b_sizes = (
         np.diff(np.concatenate(([0], np.cumsum(sizes[ids])))[bounds])
