@@ -63,3 +63,13 @@ def local_day_of(as_of: dt.datetime, tz: str) -> dt.date:
 def delay_minutes(later: Column, earlier: Column) -> Column:
     """Minutes from ``earlier`` to ``later``, with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
+
+
+def instant_of(wall: Column, tz: str) -> Column:
+    """The instant at which clocks in ``tz`` show what ``wall`` shows in UTC; the earlier one if they show it twice."""
+    return F.to_utc_timestamp(wall, tz)
+
+
+def local_midnight(date: Column, tz: str) -> Column:
+    """The instant at which a calendar date begins in ``tz``."""
+    return instant_of(F.timestamp_micros(F.unix_date(date).cast("long") * 86_400_000_000), tz)

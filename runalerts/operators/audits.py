@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.functions import messages as msg
@@ -93,3 +93,23 @@ def outbox_ledger_reconcile(outbox: DataFrame, ledger: DataFrame, tz: str) -> Da
         F.coalesce("ledger_rows", F.lit(0)).alias("ledger_rows"),
         F.coalesce("messages", F.lit(0)).alias("messages"),
     ).where(F.col("ledger_rows") != F.col("messages"))
+
+
+def too_long_columns(lengths: dict[str, int]) -> Column:
+    """The names of the row's columns whose text has more code points than declared."""
+    names = F.array(*[F.when(F.char_length(c) > limit, F.lit(c)) for c, limit in lengths.items()])
+    return F.array_compact(names)
+
+
+def length_report(rows: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """Per column with a declared length: its longest text and how many rows exceed the length, also without any rows."""
+    measures = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(limit).cast("long").alias("max_length"),
+            F.max(F.char_length(c)).cast("long").alias("longest"),
+            F.count_if(F.char_length(c) > limit).alias("too_long"),
+        )
+        for c, limit in lengths.items()
+    ]
+    return rows.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))

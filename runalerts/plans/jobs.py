@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from runalerts import schemas
-from runalerts.operators import quality
+from runalerts.operators import audits, quality
 from runalerts.operators.completion import success_notices, success_status
-from runalerts.operators.failures import pending_failures
+from runalerts.operators.failures import number_failures, pending_failures
 from runalerts.operators.mapping import team_mapping
 from runalerts.operators.messages import failure_messages, success_messages
 from runalerts.session import frozen
@@ -165,3 +165,27 @@ def write_distinct_history(runs: DataFrame, path: str) -> DataFrame:
     """Write each distinct history row once, with its number of copies; returns the table."""
     write_table(quality.dedupe_task_history(runs), path)
     return runs.sparkSession.read.parquet(path)
+
+
+def split_by_length(rows: DataFrame, fitting_path: str, quarantine_path: str) -> DataFrame:
+    """Write failures that the ledger's declared lengths admit to ``fitting_path`` and the others to ``quarantine_path``.
+
+    The first table has the ledger's columns and can be appended to it as it stands; the second names each
+    row's overlong columns. Returns the report per column.
+    """
+    lengths = schemas.FAILURE_LEDGER_LENGTHS
+    checked = frozen(rows.withColumn("too_long", audits.too_long_columns(lengths)))
+    append_failure_ledger(number_failures(checked.where("size(too_long) = 0").drop("too_long")), fitting_path)
+    write_table(checked.where("size(too_long) > 0"), quarantine_path)
+    return audits.length_report(checked, lengths)
+
+
+def restore_failure_ledger(rows: DataFrame, ledger_path: str) -> bool:
+    """Fill an absent or empty failure ledger with ``rows``, numbered; one that holds rows stays untouched.
+
+    Returns whether the ledger was filled.
+    """
+    if not scan_failure_ledger(rows.sparkSession, ledger_path).isEmpty():
+        return False
+    append_failure_ledger(number_failures(rows), ledger_path)
+    return True

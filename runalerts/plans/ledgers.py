@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from runalerts import schemas
 from runalerts.operators import audits, reports
+from runalerts.operators.restoration import restored_rows
+from runalerts.plans import failures, jobs
+from runalerts.session import fresh_dir, frozen
 from runalerts.settings import DEFAULT_SETTINGS, Settings
 from runalerts.sinks.writers import ensure_ledger
 from runalerts.sources.readers import Tables
@@ -59,3 +62,20 @@ def ledger_duplicate_sends(spark: SparkSession, tables_dir: str, settings: Setti
 def team_daily_digest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per team and local day: alerts sent and the tasks they were for."""
     return reports.team_daily_digest(Tables(spark, tables_dir).failure_ledger(), settings.tz)
+
+
+def ledger_length_check(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per ledger column with a declared length, the longest text and the failures that don't fit.
+
+    Failures that fit and those that don't go to tables of their own in a new folder.
+    """
+    out = fresh_dir(spark, "ledger-lengths")
+    return jobs.split_by_length(failures.project_failures(spark, tables_dir, settings), f"{out}/fitting", f"{out}/quarantine")
+
+
+def restore_failure_ledger(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The failures that the sent messages stand for, after filling a new ledger with them."""
+    tables = Tables(spark, tables_dir)
+    rows = frozen(restored_rows(tables.outbox_messages(), tables.task_runs(), tables.routes(), settings))
+    jobs.restore_failure_ledger(rows, fresh_dir(spark, "restored-ledger"))
+    return rows

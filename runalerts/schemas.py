@@ -65,6 +65,12 @@ FAILURE_LEDGER = _struct(
 )
 FAILURE_LEDGER_COLUMNS = FAILURE_LEDGER.fieldNames()
 
+# Longest text, in code points, that each ledger column is declared for; error_message has no limit.
+FAILURE_LEDGER_LENGTHS = {
+    "query_id": 50, "database_name": 200, "schema_name": 200, "task_name": 200,
+    "sp_name": 200, "error_code": 10, "team": 200,
+}
+
 SUCCESS_LEDGER = _struct(
     ("id", BIG),
     ("day", S),

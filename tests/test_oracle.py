@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from runalerts.plans import columns, completion, failures, history, incidents, ledgers, mapping, outbox
+from runalerts.plans import columns, completion, failures, history, incidents, ledgers, mapping, outbox, workload
 from tests.support import SQL_DIR, assert_same, data_dir, data_root, duck, oracle
 
 QUERIES = {
@@ -75,6 +75,11 @@ QUERIES = {
     "failure_causes": incidents.failure_causes,
     "late_success_audit": incidents.late_success_audit,
     "shut_gate_causes": incidents.shut_gate_causes,
+    "hourly_concurrency": workload.hourly_concurrency,
+    "graph_bottlenecks": workload.graph_bottlenecks,
+    "completion_check_schedule": workload.completion_check_schedule,
+    "ledger_length_check": ledgers.ledger_length_check,
+    "restore_failure_ledger": ledgers.restore_failure_ledger,
 }
 
 FOLDERS = ["sf0.01", "odd"]
