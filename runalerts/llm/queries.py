@@ -23,7 +23,7 @@ from runalerts.llm.tag_paths import extract
 from runalerts.llm.text_arrays import small_batches
 from runalerts.llm.token_counts import token_count
 from runalerts.llm.token_links import compare
-from runalerts.llm.warc import read_archive, write_archive
+from runalerts.llm.warc import find_captures, write_archive
 from runalerts.session import fresh_dir
 
 
@@ -87,10 +87,9 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page as read back from a fresh archive: payload size, digest and kind of record."""
-    archive = fresh_dir(spark, "archive")
-    index = write_archive(_table(spark, folder, "pages"), archive)
-    return read_archive(index, archive).drop("url", "payload")
+    """Every page as found by its URL in a fresh archive: payload size, digest and kind of record."""
+    archive, pages = fresh_dir(spark, "archive"), _table(spark, folder, "pages")
+    return find_captures(write_archive(pages, archive), archive, pages).drop("url", "payload")
 
 
 def read_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:

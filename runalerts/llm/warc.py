@@ -4,7 +4,8 @@ Pages are sorted by reversed-host URL key and written as compressed WARC records
 task. Pages whose payload an earlier page already has become revisit records. The index holds
 the sorted keys in compressed blocks; a sparse directory names the first key of each block. A
 lookup binary-searches the directory, opens one block and reads one range of one archive. Only
-the directory, one key for every ``BLOCK_RECORDS`` pages, is held in memory as a whole.
+the directory is held in memory as a whole. Blocks hold ``BLOCK_RECORDS`` pages, and in large
+archives as many as the square root of all, so that blocks and directory grow equally slowly.
 
 The archive folder must be shared by all machines. Files get new names at every attempt, and
 only those of successful tasks are in the index, so a lost executor leaves the index right.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import re
 import uuid
 import zlib
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.session import frozen, maybe_broadcast
@@ -48,6 +50,10 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (found[2] or "/") if host else ""
 
 
+def _url_keys(column: pa.Array) -> pa.Array:
+    return pa.array([url_key(u) for u in column.to_pylist()], pa.string())
+
+
 def _record(row: dict) -> bytes:
     """One compressed WARC record."""
     payload = (row["html"] or "").encode()
@@ -92,9 +98,10 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     The index has a row per block: block (its number in key order), first_key, file, start, end
     and entries (compressed lines of key, page id, offset and length).
     """
+    size = max(BLOCK_RECORDS, math.isqrt(pages.count()))
     digest = F.sha1(F.coalesce(F.col("html").cast("string"), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    pages = pages.withColumn("digest", digest).withColumn("key", F.udf(url_key, "string")("url"))
+    pages = pages.withColumn("digest", digest).withColumn("key", F.arrow_udf(_url_keys, "string")("url"))
     copies = pages.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     pages = pages.join(maybe_broadcast(frozen(copies.drop("n")), BROADCAST_ROWS), "digest", "left").drop("digest")
     ordered = pages.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
@@ -118,7 +125,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                 out.write(record)
                 entries.append((row["key"], row["page_id"], at, len(record)))
                 at += len(record)
-                if len(entries) == BLOCK_RECORDS:
+                if len(entries) == size:
                     yield block()
                     entries, first = [], at
         if out:
@@ -129,51 +136,45 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     return frozen(ordered.mapInArrow(write, "first_key string, first_page long, file string, start long, end long, entries binary"))
 
 
-def read_archive(index: DataFrame, folder: str) -> DataFrame:
-    """Every record of the archive, block by block, in the columns of RECORD."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
-        for batch in batches:
-            for row in batch.to_pylist():
-                with store.open_input_file(f"{path}/{row['file']}") as source:
-                    for line in zlib.decompress(row["entries"]).decode().split("\n"):
-                        _, _, at, size = json.loads(line)
-                        found.append(_parse(source.read_at(size, at)))
-                        if len(found) == 200:
-                            yield pa.RecordBatch.from_pylist(found, schema=_KINDS)
-                            found.clear()
-        if found:
-            yield pa.RecordBatch.from_pylist(found, schema=_KINDS)
-
-    found: list[dict] = []
-    return index.mapInArrow(read, RECORD)
-
-
 def find_captures(index: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
-    """The records of the URLs in column ``url``: binary search for the block, then in it, then one range read each."""
+    """The records of the URLs in column ``url``, in the columns of RECORD.
+
+    A binary search of the directory names the blocks that can hold a key, and one in the block gives the
+    ranges to read. Keys are looked up in the order of the blocks, so that each block is opened once.
+    """
     name = F.concat_ws(":", "file", "start")
-    named = index.withColumn("block", name)
     rows = index.select("first_key", name.alias("block")).orderBy("first_key", "first_page").collect()
     directory, names = [r.first_key for r in rows], [r.block for r in rows]
 
     def blocks(column: pa.Array) -> pa.Array:
-        keys = [url_key(u) for u in column.to_pylist()]
-        return pa.array([names[max(0, bisect_left(directory, k) - 1) : bisect_right(directory, k)] for k in keys], pa.list_(pa.string()))
+        return pa.array(
+            [names[max(0, bisect_left(directory, k) - 1) : bisect_right(directory, k)] for k in column.to_pylist()], pa.list_(pa.string())
+        )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
+        source, entries, keys, found = None, [], [], []
         for batch in batches:
             for row in batch.to_pylist():
-                entries = [json.loads(line) for line in zlib.decompress(row["entries"]).decode().split("\n")]
-                keys, key = [e[0] for e in entries], url_key(row["wanted"])
-                with store.open_input_file(f"{path}/{row['file']}") as source:
-                    for _, _, at, size in entries[bisect_left(keys, key) :]:
-                        record = _parse(source.read_at(size, at))
-                        if url_key(record["url"]) != key:
-                            break
-                        yield pa.RecordBatch.from_pylist([record], schema=_KINDS)
-
-    block: Column = F.explode(F.arrow_udf(blocks, "array<string>")("wanted"))
-    wanted = urls.select(F.col("url").alias("wanted")).distinct().withColumn("block", block)
-    return wanted.join(named, "block").select("wanted", "file", "entries").mapInArrow(read, RECORD)
+                if row["entries"] is not None:
+                    if source:
+                        source.close()
+                    source = store.open_input_file(f"{path}/{row['file']}")
+                    entries = [json.loads(line) for line in zlib.decompress(row["entries"]).decode().split("\n")]
+                    keys = [e[0] for e in entries]
+                    continue
+                for _, _, at, size in entries[bisect_left(keys, row["key"]) : bisect_right(keys, row["key"])]:
+                    found.append(_parse(source.read_at(size, at)))
+                    if len(found) == 200:
+                        yield pa.RecordBatch.from_pylist(found, schema=_KINDS)
+                        found.clear()
+        if source:
+            source.close()
+        if found:
+            yield pa.RecordBatch.from_pylist(found, schema=_KINDS)
+
+    wanted = urls.select(F.arrow_udf(_url_keys, "string")("url").alias("key")).distinct()
+    wanted = wanted.withColumn("block", F.explode(F.arrow_udf(blocks, "array<string>")("key")))
+    opened = index.select(name.alias("block"), "file", "entries").unionByName(wanted, allowMissingColumns=True)
+    in_blocks = opened.repartition(max(1, len(names)), "block").sortWithinPartitions("block", F.col("entries").isNull())
+    return in_blocks.select("key", "file", "entries").mapInArrow(read, RECORD)

@@ -221,10 +221,11 @@ def test_archive_round_trip_and_lookup(spark, workdir, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_RECORDS", 3)
     rows = [(i, f"https://www.h{i % 4}.example/p?{i}", f"<p>é {i % 7}</p>") for i in range(40)]
     rows += [(50, None, None), (51, "http://h1.example/p?1", ""), (52, "x", "<p>\r\n\r\n</p>")]
+    rows += [(i, "http://same.example/", f"<p>{i}</p>") for i in range(60, 75)]  # one URL fills several blocks
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     index = warc.write_archive(pages, f"{workdir}/archive")
-    found = {r.page_id: r for r in warc.read_archive(index, f"{workdir}/archive").collect()}
-    assert len(found) == len(rows)
+    found = {r.page_id: r for r in warc.find_captures(index, f"{workdir}/archive", pages.union(pages)).collect()}
+    assert len(found) == len(rows) == warc.find_captures(index, f"{workdir}/archive", pages).count()
     for i, _, html in rows:
         same = min(j for j, _, other in rows if (other or "") == (html or ""))
         assert (found[i].record_type, found[i].refers_to) == (("response", None) if i == same else ("revisit", same))
@@ -232,6 +233,10 @@ def test_archive_round_trip_and_lookup(spark, workdir, monkeypatch):
         assert i != same or found[i].payload == (html or "").encode()
     urls = spark.createDataFrame([(rows[1][1],), ("http://none.example/",), (rows[9][1],)], "url string")
     assert {r.page_id for r in warc.find_captures(index, f"{workdir}/archive", urls).collect()} == {1, 51, 9}
+    none = warc.write_archive(pages.limit(0), f"{workdir}/none")
+    assert none.count() == 0 == warc.find_captures(none, f"{workdir}/none", urls).count()
+    twice = warc.write_archive(pages.where("page_id = 1").union(pages.where("page_id = 1")), f"{workdir}/twice")
+    assert [r.record_type for r in warc.find_captures(twice, f"{workdir}/twice", urls).collect()] == ["response"] * 2
 
 
 def test_pieces_round_trip_counts_and_chunks(spark):
