@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runalerts.llm.hot_keys import join_dealt
 from runalerts.session import frozen
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
-    """Hang neighbours of each node onto its smallest neighbour: the larger ones, or else the smaller ones."""
+def _star(edges: DataFrame, large: bool, total: int) -> DataFrame:
+    """Hang neighbours of each node onto its smallest neighbour: the larger ones, or else the smaller ones.
+
+    The node that a large component hangs on has most of its edges, so these are dealt to several tasks.
+    """
     if large:
         edges = edges.union(edges.select("v", "u"))
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    met = edges.join(smallest, "u")
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
+    met = join_dealt(edges, smallest, "u", "n", total)
     moved = met.where("v > u") if large else met.where("v != m")
     out = moved.select(F.col("v").alias("u"), F.col("m").alias("v"))
     if not large:
@@ -27,10 +31,10 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, in any order and with repeats. Each step keeps at most
     as many edges as the last, and every step ends in a reliable checkpoint.
     """
-    edges = edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    mark = None
+    edges = frozen(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    mark, total = None, 2 * edges.count()
     while True:
-        edges = frozen(_star(_star(edges, True), False))
+        edges = frozen(_star(_star(edges, True, total), False, total))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == mark:
             return edges

@@ -1,0 +1,24 @@
+"""Joins on keys that very many rows share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SHARES = 1000
+
+
+def join_dealt(rows: DataFrame, side: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """``rows`` left joined to ``side`` on ``key``, with the rows of a common key dealt to several tasks.
+
+    ``side`` has one row per key; its column ``size`` tells how many of at most ``total`` rows share the key. A
+    key is split into parts of at most a thousandth of all rows. Fewer than a thousand keys can have more than
+    one part, so their list is small enough to broadcast at any size of the table. Rows without a key are
+    spread as well. The column ``size`` isn't returned.
+    """
+    side = side.withColumn("_parts", F.ceil(F.col(size) * SHARES / F.lit(max(total, 1))).cast("int"))
+    common = F.broadcast(side.where("_parts > 1").select(key, "_parts"))
+    parts = F.coalesce("_parts", F.when(F.col(key).isNull(), SHARES), F.lit(1))
+    dealt = rows.join(common, key, "left").withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).drop("_parts")
+    copied = side.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts", size)
+    return dealt.join(copied, [key, "_part"], "left").drop("_part")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runalerts.llm.components import components
+from runalerts.llm.hot_keys import join_dealt
 from runalerts.llm.text_arrays import SPACES, Texts, mix, ngrams, slices
 from runalerts.session import frozen, maybe_broadcast
 
@@ -171,11 +172,11 @@ def similar(
     )
     links = compared.groupBy(F.col("u").alias("print")).agg(F.sum("links").alias("links"))
     roots = components(compared.select("u", "v")).toDF("print", "root")
-    known = rows.drop("bands").join(classes.select("print", "copies"), "print", "left").join(links, "print", "left")
-    known = known.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    named = classes.join(roots, "print", "left").groupBy(F.coalesce("root", "print").alias("root"))
-    named = named.agg(F.min("head").alias("keep"))
-    out = known.join(named, "root", "left")
+    classes = classes.drop("bands").join(links, "print", "left").join(roots, "print", "left")
+    classes = frozen(classes.withColumn("root", F.coalesce("root", "print")))
+    named = classes.groupBy("root").agg(F.min("head").alias("keep"), F.count("*").alias("n"))
+    classes = join_dealt(classes.drop("head"), named, "root", "n", classes.count()).withColumn("rows", F.col("copies"))
+    out = join_dealt(rows.drop("bands"), classes, "print", "rows", rows.count())
     is_kept = F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("text_hash") == F.col("keep.text_hash"))
     return out.select(
         "doc_id", "text_hash",

@@ -1,0 +1,32 @@
+"""Joins on common keys and components around a hub. All rows are made up for the tests."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from runalerts.llm.components import components
+from runalerts.llm.hot_keys import join_dealt
+
+
+def test_rows_of_a_common_key_reach_several_tasks(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("k"))
+    side = rows.where("k is not null").groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("last")).where("k != 4")
+    got = join_dealt(rows, side, "k", "n", 3000)
+    assert sorted(got.columns) == ["id", "k", "last"]
+    expected = rows.join(side.drop("n"), "k", "left").select("id", "k", "last")
+    assert got.select("id", "k", "last").exceptAll(expected).count() == 0 and got.count() == 3000
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = join_dealt(rows, side, "k", "n", 3000).withColumn("task", F.spark_partition_id())
+        assert dealt.where("k = 7").select("task").distinct().count() > 1 and dealt.where("k is null").select("task").distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_components_of_a_hub_and_a_chain(spark):
+    edges = [(1, i) for i in range(2, 300)] + [(i, i + 1) for i in range(1000, 1040)] + [(5, 5), (2, 1)]
+    got = {r.u: r.v for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert got == {i: 1 for i in range(2, 300)} | {i: 1000 for i in range(1001, 1041)}
+    assert components(spark.createDataFrame([], "u long, v long")).count() == 0
