@@ -46,6 +46,16 @@ def test_send_success_messages_gzip_five_keys(spark, workdir):
     assert list(body) == schemas.SUCCESS_MESSAGE_KEYS
 
 
+def test_failure_message_folders_hold_one_file_and_nothing_else(spark, workdir):
+    rows = [(["a@example.com"], "1", f"Zeile {i}\n\"ü\"", f"m{i}", "TASK FAILED", "DB", "S", "T", None, "t") for i in range(20)]
+    _, run_dir = send_failure_messages(spark.createDataFrame(rows, schemas.FAILURE_MESSAGE), f"{workdir}/outbox")
+    folders = os.listdir(run_dir)
+    assert len([f for f in folders if f.startswith("message=")]) == 20
+    # No checksum or other side file, so the cost per message is that of one small file.
+    assert all(len(os.listdir(f"{run_dir}/{f}")) == 1 for f in folders if f.startswith("message="))
+    assert sorted(tuple(r) for r in read_outbox_files(spark, run_dir, schemas.FAILURE_MESSAGE).collect()) == sorted(rows)
+
+
 # Stored message bodies made up for the test, including broken ones.
 STORED = [
     ("failure/u1/data_0_0_0.json", json.dumps({k: "x" for k in schemas.FAILURE_MESSAGE_KEYS} | {"emails": ["a"], "spName": None})),
