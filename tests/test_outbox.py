@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runalerts import schemas
 from runalerts.operators.messages import outbox_quarantine, parse_payload
 from runalerts.plans.jobs import send_failure_messages, send_success_messages
+from runalerts.sinks import writers
 from runalerts.sources.readers import read_outbox_files
 
 
@@ -56,6 +57,21 @@ def test_failure_message_folders_hold_one_file_and_nothing_else(spark, workdir):
     assert sorted(tuple(r) for r in read_outbox_files(spark, run_dir, schemas.FAILURE_MESSAGE).collect()) == sorted(rows)
 
 
+def test_completion_message_folders_hold_one_compressed_file_and_nothing_else(spark, workdir):
+    rows = [(["r@example.com"], "SuccessMessage", f"WD{i} Updated4", "geladen: ü", None) for i in range(20)]
+    _, run_dir = send_success_messages(spark.createDataFrame(rows, schemas.SUCCESS_MESSAGE), f"{workdir}/outbox")
+    folders = [f"{run_dir}/{f}" for f in os.listdir(run_dir) if f.startswith("message=")]
+    assert len(folders) == 20 and all(len(os.listdir(f)) == 1 for f in folders)
+    assert sorted(tuple(r) for r in read_outbox_files(spark, run_dir, schemas.SUCCESS_MESSAGE).collect()) == sorted(rows)
+
+
+def test_a_repeated_write_task_adds_no_second_file(workdir):
+    write = writers._file_writer(workdir, gzipped=True)
+    for _ in range(2):
+        write([("f1", "{}"), ("f2", "{}")])
+    assert len(_files(workdir, ".json.gz")) == 2
+
+
 # Stored message bodies made up for the test, including broken ones.
 STORED = [
     ("failure/u1/data_0_0_0.json", json.dumps({k: "x" for k in schemas.FAILURE_MESSAGE_KEYS} | {"emails": ["a"], "spName": None})),
