@@ -186,3 +186,19 @@ def test_failure_stream_reads_mapping_files_added_between_batches(spark, workdir
     go()
     rows = sorted((r.query_id, r.team) for r in scan_failure_ledger(spark, ledger).collect())
     assert rows == [("a1", "LOGISTICS"), ("n2", "PLANNING")]
+
+
+def test_only_rows_with_a_seen_digest_are_compared_in_full(spark):
+    from runalerts.sinks.stored_history import DIGEST
+    from runalerts.streaming.streams import not_stored
+
+    stored = history(spark, [run("a", "T", "SUCCEEDED", "2024-01-02 10:00:00"), run(None, "T", "EXECUTING", None)])
+    late = history(spark, [
+        run("a", "T", "SUCCEEDED", "2024-01-02 10:00:00"), run("a", "T", "FAILED", "2024-01-02 10:00:00"),
+        run(None, "T", "EXECUTING", None), run("b", "T", "SUCCEEDED", "2024-01-02 10:00:00"),
+    ])
+    # Made-up digests: the two rows of run a share one, although they differ.
+    digest = F.coalesce("query_id", F.lit("none"))
+    for row_limit in (0, 100):
+        new = not_stored(late.withColumn(DIGEST, digest), stored.withColumn(DIGEST, digest), row_limit)
+        assert sorted((r.query_id, r.state) for r in new.collect()) == [("a", "FAILED"), ("b", "SUCCEEDED")]
