@@ -33,10 +33,11 @@ def validate_task_history(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_task_history(runs: DataFrame) -> DataFrame:
     """Each distinct run row once with its number of ``copies`` (NULL equals NULL).
 
-    Grouping on all columns combines copies map-side first, so a burst of re-delivered
-    rows shrinks before the shuffle.
+    Nearly all rows are distinct, so combining them before the shuffle would only hold a whole input
+    split in memory. They are shuffled first, by a hash, and each task then groups its small share.
     """
-    return runs.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = runs.select(*HISTORY_COLUMNS, F.xxhash64(*HISTORY_COLUMNS).alias("_hash")).repartition("_hash")
+    return dealt.groupBy("_hash", *HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).drop("_hash")
 
 
 def stale_open_runs(runs: DataFrame, as_of, max_age_hours: float, row_limit: int) -> DataFrame:

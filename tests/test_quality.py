@@ -52,3 +52,9 @@ def test_dedupe_counts_copies_with_nulls_equal(spark, workdir):
     assert len(got) == len(expected)
     assert sorted(got.values()) == sorted(expected.values())
     assert dedupe_task_history(history(spark, rows)).count() == len(expected)
+
+
+def test_dedupe_shuffles_before_it_groups(spark):
+    plan = history(spark, _rows()).transform(dedupe_task_history)._jdf.queryExecution().executedPlan().toString()
+    # Plans list the last step first: nothing is grouped on the input's side of the only shuffle.
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
