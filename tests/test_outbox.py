@@ -6,12 +6,14 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from runalerts import schemas
 from runalerts.operators.messages import outbox_quarantine, parse_payload
 from runalerts.plans.jobs import send_failure_messages, send_success_messages
 from runalerts.sinks import writers
+from runalerts.sources import readers
 from runalerts.sources.readers import read_outbox_files
 
 
@@ -65,6 +67,24 @@ def test_completion_message_folders_hold_one_compressed_file_and_nothing_else(sp
     assert sorted(tuple(r) for r in read_outbox_files(spark, run_dir, schemas.SUCCESS_MESSAGE).collect()) == sorted(rows)
 
 
+def test_reading_many_messages_takes_no_more_tasks_than_the_cluster_runs_at_once(spark, workdir):
+    tasks = spark.sparkContext.defaultParallelism
+    texts = [(["r@example.com"], "SuccessMessage", f"WD{i}\u2028\r\n", None, "t") for i in range(40 * tasks)]
+    _, run_dir = send_success_messages(spark.createDataFrame(texts, schemas.SUCCESS_MESSAGE), f"{workdir}/outbox")
+    messages = read_outbox_files(spark, f"file://{run_dir}/", schemas.SUCCESS_MESSAGE)
+    assert messages.rdd.getNumPartitions() <= tasks
+    assert sorted(r.messageType for r in messages.collect()) == sorted(t[2] for t in texts)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_messages_that_spark_wrote_are_read_without_its_side_files(spark, workdir, monkeypatch, mounted):
+    monkeypatch.setattr(readers, "on_mounted_disk", lambda *_: mounted)
+    rows = [(["r@example.com"], "SuccessMessage", f"WD{i}", None, None) for i in range(5)]
+    named = spark.createDataFrame(rows, schemas.SUCCESS_MESSAGE).withColumn("message", F.uuid())
+    named.write.partitionBy("message").option("compression", "gzip").json(f"{workdir}/run")
+    assert sorted(tuple(r) for r in read_outbox_files(spark, f"{workdir}/run", schemas.SUCCESS_MESSAGE).collect()) == rows
+
+
 def test_a_repeated_write_task_adds_no_second_file(workdir):
     write = writers._file_writer(workdir, gzipped=True)
     for _ in range(2):
